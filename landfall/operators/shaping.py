@@ -54,13 +54,15 @@ def shape(
     types: Mapping[str, str] | None = None,
     *,
     osm: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Apply a spec to a reader frame (see module docstring).
 
     `types` gives the type of each exposed column ('bigint', 'double',
     'boolean', 'string'); unlisted columns are text. OSM bags are tag maps:
     exposing takes the tag whose key is exactly the lower-case name, and
-    `frame` must also carry `id`, `type` and `members`.
+    `frame` must also carry `id`, `type` and `members`. Columns named in
+    `keep` are passed through.
     """
     types = dict(types or {})
     exposed = spec.exposed(osm)
@@ -82,4 +84,5 @@ def shape(
         geometry.alias("geometry"),
         features.alias("features"),
         *lineage(F.col("source"), F.col("driver"), F.col("layer"), F.col("modified_at")),
+        *keep,
     )
