@@ -104,7 +104,13 @@ def read_files(land: Landing, files: DataFrame, readers: set[str] | None = None)
 
 def _geojson(land: Landing, files: DataFrame, frames: dict, rejected: list) -> None:
     gj = geojson_docs(land, files)
-    frames["geojson"] = geojson.features(gj).select(
+    frames["geojson"] = geojson_frame(gj)
+    rejected.append(geojson.rejected_documents(gj))
+
+
+def geojson_frame(parsed: DataFrame) -> DataFrame:
+    """Accepted GeoJSON features of parsed documents in the reader frame."""
+    return geojson.features(parsed).select(
         "source",
         "modified_at",
         F.lit("geojson").alias("driver"),
@@ -116,7 +122,6 @@ def _geojson(land: Landing, files: DataFrame, frames: dict, rejected: list) -> N
         geojson.geometry_json(F.col("geom")).alias("geojson"),
         F.col("props").alias("bag"),
     )
-    rejected.append(geojson.rejected_documents(gj))
 
 
 def _gpx(land: Landing, files: DataFrame, frames: dict, rejected: list) -> None:

@@ -60,3 +60,15 @@ def sync_shapefile_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Incremental sync of 'parcels': live Shapefile records in stored metres."""
     cols = ("code", "zone", "geometry", "features", "metadata", "_sdc_last_modified", "_sdc_filename")
     return run_sync(spark, root, "parcels").rows.select(*cols)
+
+
+# ------------------------------------------------------------ empty state
+
+
+def empty_bookmarks(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "table_name string, file_name string, bookmark timestamp")
+
+
+def places_from_empty_state(spark: SparkSession, root: str) -> SyncRun:
+    """The 'places' sync as a first run, with no bookmarks."""
+    return run_sync(spark, root, "places", bookmarks=empty_bookmarks(spark))

@@ -103,6 +103,7 @@ class SyncRun:
     rows: DataFrame
     quarantine: DataFrame
     state: DataFrame | None
+    files: DataFrame
 
 
 def sync_table(
@@ -116,10 +117,18 @@ def sync_table(
     state: StateStore | None = None,
     commit_state: bool = True,
     extra_columns: Sequence = (),
+    files: DataFrame | None = None,
+    table_path: str | None = None,
 ) -> SyncRun:
-    """Run one sync of a table (see module docstring)."""
+    """Run one sync of a table (see module docstring).
+
+    `files` overrides the selection (a subset of changed files, for runs in
+    batches); `table_path` overrides where rows are appended.
+    """
     spark = land.spark
-    if full_refresh:
+    if files is not None:
+        pass
+    elif full_refresh:
         files = routable_files(land, [spec]).withColumn("bookmark", F.lit(None).cast("timestamp"))
     else:
         files = changed_files(land, [spec], bookmarks)
@@ -127,7 +136,7 @@ def sync_table(
     rows = table_rows(spec, ing, types)
     if extra_columns:
         rows = rows.select(*extra_columns, "*")
-    table_path = f"{out_root}/tables/{spec.name}"
+    table_path = table_path or f"{out_root}/tables/{spec.name}"
     quarantine_path = f"{out_root}/quarantine/{spec.name}"
     rows.write.mode("append").parquet(table_path)
     ing.rejected.select("path", "format", "reason").write.mode("append").parquet(quarantine_path)
@@ -152,4 +161,5 @@ def sync_table(
         spark.read.parquet(table_path),
         spark.read.parquet(quarantine_path),
         new_state,
+        files,
     )

@@ -7,8 +7,6 @@ naming the extract file it came from (`source`):
     ways       way_id, nd_refs array<bigint>, tags, version, ts, source
     relations  relation_id, members array<struct<type,ref,role>>, tags, version, ts, source
 
-(`landfall.sources.pbf` decodes `.osm.pbf` files into these frames.)
-
 Way assembly is the one large shuffle. References are exploded with their
 position and joined to node positions on (source, node id): a way only sees
 nodes of its own extract. Node positions are first reduced to one per
@@ -56,8 +54,13 @@ def node_features(nodes: DataFrame) -> DataFrame:
 def way_lines(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """One LineString row per way row, built from the referenced nodes of the
     same source in reference order (repeats kept, unlocated ones skipped,
-    null below two located vertices)."""
-    w = ways.withColumn("_row", F.monotonically_increasing_id())
+    null below two located vertices).
+
+    A `_row` column, when present, identifies way rows (streaming state
+    keeps one); otherwise one is assigned right after the scan, where it is
+    stable across task retries.
+    """
+    w = ways if "_row" in ways.columns else ways.withColumn("_row", F.monotonically_increasing_id())
     refs = w.select("_row", "source", F.posexplode(F.col("nd_refs")).alias("_pos", "node_id"))
     located = refs.join(node_positions(nodes), ["source", "node_id"], "inner")
     lines = located.groupBy("_row").agg(
@@ -80,6 +83,7 @@ def way_lines(ways: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("way_id").alias("element_id"),
         "version",
         "ts",
+        "_row",
     )
 
 
