@@ -72,3 +72,22 @@ def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
         F.count("length").alias("_nl"),
     )
     return g.filter(F.col("n_listed") >= 2).select("path", "n_listed", "agree")
+
+
+# DuckDB SQL: ISO-8601 bookmark text to UTC instants, zoneless as UTC.
+BOOKMARK_PARSE_SQL = r"""
+SELECT table_name, file_name,
+  CASE WHEN regexp_full_match(trim(replication_key_value),
+                              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?')
+       THEN CASE WHEN regexp_matches(trim(replication_key_value), '(Z|[+-]\d{2}(:?\d{2})?)$')
+                 THEN try_cast(trim(replication_key_value) AS TIMESTAMPTZ)
+                 ELSE try_cast(trim(replication_key_value) || '+00:00' AS TIMESTAMPTZ) END
+  END AS bookmark
+FROM bookmarks
+"""
+
+# DuckDB SQL: paths listed more than once and whether the copies agree.
+DUPLICATE_LISTINGS_SQL = """
+SELECT path, count(*) AS n_listed, count(DISTINCT (length, modified_at)) = 1 AS agree
+FROM drop_files GROUP BY path HAVING count(*) >= 2
+"""

@@ -1,3 +1,25 @@
-"""DuckDB SQL stating the results of the jobs whose output SQL can express."""
+"""DuckDB SQL for the jobs whose results SQL can state, collected from the
+modules that hold each job (the constants live beside the code)."""
 
-ORACLE_SQL: dict[str, str] = {}
+from landfall.plans.bookmarks import BOOKMARK_PARSE_SQL, DUPLICATE_LISTINGS_SQL
+from landfall.plans.catalog import FILE_MANIFEST_SQL
+from landfall.plans.osm_reports import (
+    DANGLING_RELATION_MEMBERS_SQL,
+    DANGLING_WAY_REFS_SQL,
+    OSM_ID_COLLISIONS_SQL,
+    OSM_LATEST_ELEMENTS_SQL,
+    OSM_TAG_FREQUENCY_SQL,
+)
+from landfall.plans.reports import GPKG_DROPPED_ROWS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "file_manifest": FILE_MANIFEST_SQL,
+    "bookmark_parse": BOOKMARK_PARSE_SQL,
+    "duplicate_listings": DUPLICATE_LISTINGS_SQL,
+    "osm_tag_frequency": OSM_TAG_FREQUENCY_SQL,
+    "osm_id_collisions": OSM_ID_COLLISIONS_SQL,
+    "osm_latest_elements": OSM_LATEST_ELEMENTS_SQL,
+    "dangling_way_refs": DANGLING_WAY_REFS_SQL,
+    "dangling_relation_members": DANGLING_RELATION_MEMBERS_SQL,
+    "gpkg_dropped_rows_report": GPKG_DROPPED_ROWS_SQL,
+}

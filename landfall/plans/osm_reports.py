@@ -191,3 +191,67 @@ def relation_nesting_depth(spark: SparkSession, root: str, max_levels: int = 10_
             F.col("height").cast("int").alias("height"),
         )
     )
+
+
+# DuckDB SQL: tag (key, value) counts per element type.
+OSM_TAG_FREQUENCY_SQL = """
+WITH t AS (
+  SELECT 'node' AS element_type, source, unnest(tags) AS tag FROM osm_nodes
+  UNION ALL SELECT 'way', source, unnest(tags) FROM osm_ways
+  UNION ALL SELECT 'relation', source, unnest(tags) FROM osm_relations
+)
+SELECT element_type, tag.k AS k, tag.v AS v, count(*) AS n, count(DISTINCT source) AS n_sources
+FROM t GROUP BY ALL
+"""
+
+# DuckDB SQL: ids used by more than one element type.
+OSM_ID_COLLISIONS_SQL = """
+WITH e AS (
+  SELECT node_id AS id, 'node' AS type FROM osm_nodes
+  UNION ALL SELECT way_id, 'way' FROM osm_ways
+  UNION ALL SELECT relation_id, 'relation' FROM osm_relations
+)
+SELECT id, list_sort(list_distinct(list(type))) AS types, count(*) AS n_rows
+FROM e GROUP BY id HAVING count(DISTINCT type) >= 2
+"""
+
+# DuckDB SQL: the current copy of every element and its copy counts.
+OSM_LATEST_ELEMENTS_SQL = """
+WITH e AS (
+  SELECT 'node' AS type, node_id AS id, version, ts, source FROM osm_nodes
+  UNION ALL SELECT 'way', way_id, version, ts, source FROM osm_ways
+  UNION ALL SELECT 'relation', relation_id, version, ts, source FROM osm_relations
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY version DESC NULLS LAST, ts DESC NULLS LAST, source DESC) AS rn,
+         count(*) OVER (PARTITION BY type, id) AS n_copies,
+         count(DISTINCT source) OVER (PARTITION BY type, id) AS n_sources
+  FROM e
+)
+SELECT type, id, version, ts, source, n_copies, n_sources FROM r WHERE rn = 1
+"""
+
+# DuckDB SQL: way references with no node of that id in the same source.
+DANGLING_WAY_REFS_SQL = """
+WITH refs AS (
+  SELECT DISTINCT source, way_id, (generate_subscripts(nd_refs, 1) - 1)::INT AS position, unnest(nd_refs) AS ref
+  FROM osm_ways
+)
+SELECT r.source, r.way_id, r.position, r.ref,
+       EXISTS (SELECT 1 FROM osm_nodes n WHERE n.node_id = r.ref) AS found_elsewhere
+FROM refs r
+WHERE NOT EXISTS (SELECT 1 FROM osm_nodes n WHERE n.node_id = r.ref AND n.source = r.source)
+"""
+
+# DuckDB SQL: relation members whose target is missing everywhere.
+DANGLING_RELATION_MEMBERS_SQL = """
+WITH m AS (
+  SELECT DISTINCT source, relation_id, (generate_subscripts(members, 1) - 1)::INT AS position, unnest(members) AS m
+  FROM osm_relations
+), ids AS (
+  SELECT 'n' AS kind, node_id AS ref FROM osm_nodes
+  UNION SELECT 'w', way_id FROM osm_ways
+  UNION SELECT 'r', relation_id FROM osm_relations
+)
+SELECT source, relation_id, position, m.type AS type, m.ref AS ref, m.role AS role
+FROM m WHERE NOT EXISTS (SELECT 1 FROM ids WHERE ids.kind = lower(trim(m.type)) AND ids.ref = m.ref)
+"""
