@@ -42,15 +42,22 @@ def _last_wins(entries: Column) -> Column:
 
 
 def lower_keys(bag: Column) -> Column:
-    """Lower-case the top-level keys; when two keys collide the later one wins."""
+    """Lower-case the top-level keys; when two keys collide the later one wins.
+
+    Bags whose lower-cased keys are already distinct (nearly all) take a
+    direct `transform_keys`; only bags with a collision pay for the sort.
+    """
+    distinct = F.size(F.array_distinct(F.transform(F.map_keys(bag), F.lower))) == F.size(bag)
     entries = F.transform(F.map_entries(bag), lambda e: F.struct(F.lower(e["key"]).alias("k"), e["value"].alias("v")))
-    return _last_wins(entries)
+    return F.when(distinct, F.transform_keys(bag, lambda k, v: F.lower(k))).otherwise(_last_wins(entries))
 
 
 def tag_map(tags: Column) -> Column:
     """OSM tag list `array<struct<k,v>>` -> map, last repeated key wins, empty when null."""
     entries = F.coalesce(tags, F.array().cast("array<struct<k:string,v:string>>"))
-    return F.coalesce(_last_wins(entries), F.create_map().cast("map<string,string>"))
+    distinct = F.size(F.array_distinct(F.transform(entries, lambda e: e["k"]))) == F.size(entries)
+    direct = F.map_from_arrays(F.transform(entries, lambda e: e["k"]), F.transform(entries, lambda e: e["v"]))
+    return F.coalesce(F.when(distinct, direct).otherwise(_last_wins(entries)), F.create_map().cast("map<string,string>"))
 
 
 def skip_fields(bag: Column, skip: Sequence[str]) -> Column:

@@ -66,14 +66,18 @@ def shape(
     """
     types = dict(types or {})
     exposed = spec.exposed(osm)
-    bag = F.col("bag")
+    # The shaped bag is read by every exposed column and by `features`, so
+    # it is computed once, as a column of its own.
+    if osm:
+        frame = frame.withColumn("_bag", skip_fields(F.col("bag"), spec.skip))
+    else:
+        frame = frame.withColumn("_bag", skip_fields(lower_keys(F.col("bag")), spec.skip))
+    bag = F.col("_bag")
     if osm:
-        bag = skip_fields(bag, spec.skip)
         cols = [F.try_element_at(bag, F.lit(f)).alias(f) for f in exposed]
         features = drop_keys(bag, exposed)
         core = [F.col("id"), F.col("type"), F.col("members")]
     else:
-        bag = skip_fields(lower_keys(bag), spec.skip)
         cols = [V.typed(F.try_element_at(bag, F.lit(f)), types.get(f, "string")).alias(f) for f in exposed]
         features = V.json_bag(drop_keys(bag, exposed))
         core = []

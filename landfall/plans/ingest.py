@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.plans.landing import Landing
+from landfall.session import spread
 from landfall.sources import geojson, geopackage, gpx, osm, shapefile
 from landfall.spec import READERS
 
@@ -28,6 +29,27 @@ class Ingested:
     frames: dict[str, DataFrame]
     rejected: DataFrame
 
+    def persist(self) -> Ingested:
+        """Keep the parsed rows for reuse by several tables (memory, then
+        local disk; lost partitions are recomputed from the plan)."""
+        from pyspark import StorageLevel
+
+        return Ingested(
+            {k: f.persist(StorageLevel.MEMORY_AND_DISK) for k, f in self.frames.items()},
+            self.rejected.persist(StorageLevel.MEMORY_AND_DISK),
+        )
+
+    def unpersist(self) -> None:
+        for f in self.frames.values():
+            f.unpersist()
+        self.rejected.unpersist()
+
+    def restrict(self, files: DataFrame, readers: set[str]) -> Ingested:
+        """The rows of the given files only (a semi-join on the source path)."""
+        paths = files.select(F.col("path").alias("source")).distinct()
+        frames = {k: f.join(paths, "source", "left_semi") for k, f in self.frames.items() if k in readers}
+        return Ingested(frames, self.rejected.join(files.select("path").distinct(), "path", "left_semi"))
+
 
 def _suffixes(reader: str) -> list[str]:
     return [s for s, r in READERS.items() if r == reader]
@@ -41,13 +63,13 @@ def geojson_docs(land: Landing, files: DataFrame) -> DataFrame:
     """Parsed GeoJSON documents of the listed files (listing mtime kept)."""
     f = _files_for(files, "geojson")
     docs = land.table("geojson_docs").select("path", "body").join(f, "path")
-    return geojson.parse_documents(docs)
+    return geojson.parse_documents(spread(docs))
 
 
 def gpx_docs(land: Landing, files: DataFrame) -> DataFrame:
     f = _files_for(files, "gpx")
     docs = land.table("gpx_docs").select("path", "body").join(f, "path")
-    return gpx.parse_documents(docs)
+    return gpx.parse_documents(spread(docs))
 
 
 def osm_elements(land: Landing, files: DataFrame | None = None) -> DataFrame:
@@ -77,6 +99,15 @@ def readers_present(files: DataFrame) -> set[str]:
     return {READERS[s] for s in suffixes}
 
 
+def readers_per_spec(files: DataFrame) -> dict[int, set[str]]:
+    """Readers each spec's files need (one row per spec and suffix)."""
+    out: dict[int, set[str]] = {}
+    for r in files.select("spec", "suffix").distinct().collect():
+        if r["suffix"] in READERS:
+            out.setdefault(r["spec"], set()).add(READERS[r["suffix"]])
+    return out
+
+
 def _empty_rejected(land: Landing) -> DataFrame:
     return land.spark.createDataFrame([], "path string, format string, reason string")
 
@@ -93,7 +124,7 @@ def read_files(land: Landing, files: DataFrame, readers: set[str] | None = None)
     if "osm" in readers:
         frames["osm"] = osm.reader_frame(osm_elements(land, files), _files_for(files, "osm"))
     if "gpkg" in readers:
-        frames["gpkg"] = geopackage.reader_frame(land.table("gpkg_rows"), _files_for(files, "gpkg"))
+        frames["gpkg"] = geopackage.reader_frame(spread(land.table("gpkg_rows")), _files_for(files, "gpkg"))
     if "shapefile" in readers:
         _shapefile(land, files, frames, rejected)
     rej = rejected[0]

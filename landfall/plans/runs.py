@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall import storage
 from landfall.operators.merge import KeyedTable
+from landfall.plans.ingest import read_files, readers_per_spec
 from landfall.plans.jobs import PLACES_COLUMNS, empty_bookmarks, places_from_empty_state, run_sync
 from landfall.plans.landing import Landing
 from landfall.plans.state import StateStore, advance, changed_files
@@ -23,8 +24,17 @@ def sync_all(land: Landing, out_root: str, bookmarks: DataFrame | None = None):
     one new state for all of them. Returns (per-file report, state)."""
     old = land.bookmarks if bookmarks is None else bookmarks
     reports, selected, rejected = [], [], []
+    # Read every changed file of every table once; each table then takes
+    # its own files' rows from the shared, persisted reader frames.
+    all_files = changed_files(land, land.valid_specs, old).persist()
+    needed = readers_per_spec(all_files)
+    shared = read_files(land, all_files, set().union(*needed.values()) if needed else set()).persist()
     for spec in land.valid_specs:
-        run = sync_table(land, spec, out_root, bookmarks=old, commit_state=False)
+        spec_files = all_files.filter(F.col("spec") == spec.position)
+        ing = shared.restrict(spec_files, needed.get(spec.position, set()))
+        run = sync_table(
+            land, spec, out_root, bookmarks=old, commit_state=False, files=spec_files, ingested=ing
+        )
         files = run.files.select("table_name", "path", "file_name", "mtime")
         counts = run.rows.groupBy(F.col("metadata.source").alias("path")).agg(F.count(F.lit(1)).alias("n_rows"))
         q = run.quarantine.select("path").distinct().withColumn("quarantined", F.lit(True))
@@ -50,6 +60,8 @@ def sync_all(land: Landing, out_root: str, bookmarks: DataFrame | None = None):
     # A reader rejects a file whatever table reads it, so rejection by path holds for every table.
     store = StateStore(spark, f"{out_root}/state")
     store.commit(advance(old, files, rej))
+    shared.unpersist()
+    all_files.unpersist()
     return report, store.latest()
 
 

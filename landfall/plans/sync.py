@@ -119,11 +119,13 @@ def sync_table(
     extra_columns: Sequence = (),
     files: DataFrame | None = None,
     table_path: str | None = None,
+    ingested: Ingested | None = None,
 ) -> SyncRun:
     """Run one sync of a table (see module docstring).
 
     `files` overrides the selection (a subset of changed files, for runs in
-    batches); `table_path` overrides where rows are appended.
+    batches); `table_path` overrides where rows are appended; `ingested`
+    supplies rows already read for these files (shared by several tables).
     """
     spark = land.spark
     if files is not None:
@@ -132,7 +134,7 @@ def sync_table(
         files = routable_files(land, [spec]).withColumn("bookmark", F.lit(None).cast("timestamp"))
     else:
         files = changed_files(land, [spec], bookmarks)
-    ing = read_files(land, files)
+    ing = ingested if ingested is not None else read_files(land, files)
     rows = table_rows(spec, ing, types)
     if extra_columns:
         rows = rows.select(*extra_columns, "*")

@@ -33,3 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/landfall/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread a frame over at least the session's parallelism.
+
+    Readers do heavy per-row work (parsing, geometry text); an input held in
+    a few large splits, such as one small Parquet file, would leave most
+    cores idle. Only the partition count is inspected, so a large input with
+    many splits is left alone and pays no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
