@@ -99,3 +99,12 @@ def parcels_to_jsonl(spark: SparkSession, root: str) -> DataFrame:
         "metadata struct<source:string,driver:string,layer:string>, _sdc_last_modified string, _sdc_filename string"
     )
     return spark.read.schema(schema).json(written.files)
+
+
+def flattened_places(spark: SparkSession, root: str, max_depth: int = 2) -> DataFrame:
+    """'places' rows with `metadata` and the property bag flattened into
+    parent__child columns (nested objects to `max_depth` levels)."""
+    from landfall.operators.flatten import flatten
+
+    rows = places_from_empty_state(spark, root).rows.select(*PLACES_COLUMNS)
+    return flatten(rows, max_depth)

@@ -22,8 +22,10 @@ from landfall.spec import TableSpec
 
 def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """List every file under the given folders, recursively, without reading
-    contents: path, length, modified_at. Hidden-file filtering is off so
-    names starting with '_' are listed like any other."""
+    contents: path, length, modified_at. Spark's file index skips names
+    starting with '_' or '.' (commit markers and hidden files); a listing
+    that must include them comes from the storage's own inventory instead,
+    in the same three columns."""
     reader = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
