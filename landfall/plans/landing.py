@@ -17,11 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.timefmt import parse_iso_instant
+from landfall.session import spread
 from landfall.sources.files import manifest
 from landfall.spec import ROUTABLE_SUFFIXES, TableSpec, find, specs_from_frame
 from landfall.tables import table
 
 
+# Tables whose rows carry heavy per-row work (parsing, decoding, assembly).
+CONTENT_TABLES = frozenset(
+    {"geojson_docs", "gpx_docs", "shp_files", "gpkg_rows", "osm_nodes", "osm_ways", "osm_relations"}
+)
+
+
 class Landing:
     """Lazily loaded tables and derived frames of one landing zone."""
 
@@ -30,7 +37,10 @@ class Landing:
         self.root = root
 
     def table(self, name: str) -> DataFrame:
-        return table(self.spark, self.root, name)
+        """A landing table; content tables are spread over the session's
+        parallelism when stored in fewer splits (see `landfall.session.spread`)."""
+        df = table(self.spark, self.root, name)
+        return spread(df) if name in CONTENT_TABLES else df
 
     @cached_property
     def specs(self) -> list[TableSpec]:
