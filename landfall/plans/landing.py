@@ -40,6 +40,11 @@ class Landing:
         """A landing table; content tables are spread over the session's
         parallelism when stored in fewer splits (see `landfall.session.spread`)."""
         df = table(self.spark, self.root, name)
+        if name == "osm_ways":
+            # Way rows need an identity for line assembly; it is taken on the
+            # scan itself, where rows come in file order, so it is the same on
+            # every retry (after a shuffle the order would not be).
+            df = df.withColumn("_row", F.monotonically_increasing_id())
         return spread(df) if name in CONTENT_TABLES else df
 
     @cached_property

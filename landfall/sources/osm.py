@@ -56,9 +56,11 @@ def way_lines(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     same source in reference order (repeats kept, unlocated ones skipped,
     null below two located vertices).
 
-    A `_row` column, when present, identifies way rows (streaming state
-    keeps one); otherwise one is assigned right after the scan, where it is
-    stable across task retries.
+    Way rows are told apart by a `_row` column. Readers supply one that is
+    stable across task retries (the landing scan, the PBF decoder and the
+    streaming state do); without it, one is assigned here, which is only
+    stable when `ways` comes straight from a file scan, with no shuffle
+    before it.
     """
     w = ways if "_row" in ways.columns else ways.withColumn("_row", F.monotonically_increasing_id())
     refs = w.select("_row", "source", F.posexplode(F.col("nd_refs")).alias("_pos", "node_id"))
