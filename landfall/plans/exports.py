@@ -10,7 +10,7 @@ from landfall.operators.maps import ALIAS, ELSE, FILTER, apply_maps
 from landfall.operators.masking import mask
 from landfall.operators.sinks import write_batches
 from landfall.plans.jobs import PLACES_COLUMNS, empty_bookmarks, places_from_empty_state, run_sync
-from landfall.plans.landing import Landing
+from landfall.plans.landing import META, PLACES_SCHEMA, Landing, requires_table
 from landfall.session import run_folder
 
 # Keep cafes of 'places' under the name 'cafes', label them, drop the bag,
@@ -45,6 +45,7 @@ def cafes(spark: SparkSession, root: str) -> DataFrame:
     return apply_maps(_all_tables_lazily(spark, root), CAFES_MAP)["cafes"]
 
 
+@requires_table("places", "id bigint, name string, category string, label string, geometry string, _sdc_filename string")
 def table_maps(spark: SparkSession, root: str) -> DataFrame:
     """The 'cafes' table produced by the table-map config (see CAFES_MAP)."""
     t = cafes(spark, root)
@@ -53,12 +54,14 @@ def table_maps(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/cafes")
 
 
+@requires_table("places", "id bigint, name_masked string, source string")
 def seeded_masking(spark: SparkSession, root: str) -> DataFrame:
     """'places' rows with names masked by a seeded SHA-256 digest."""
     rows = places_from_empty_state(spark, root).rows
     return rows.select("id", mask(F.col("name"), MASK_SEED).alias("name_masked"), F.col("metadata.source").alias("source"))
 
 
+@requires_table("places", PLACES_SCHEMA)
 def batch_sink(spark: SparkSession, root: str) -> DataFrame:
     """'places' rows written as gzip JSON Lines (at most 10,000 records per
     file) under root/prefix, read back from the written files."""
@@ -67,6 +70,7 @@ def batch_sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ROW_SCHEMA).json(written.files)
 
 
+@requires_table("places", "id bigint, name_masked string, category string, geometry string, _sdc_filename string")
 def masked_places_export(spark: SparkSession, root: str) -> DataFrame:
     """Cafes with masked names, written as Parquet batch files and read back."""
     t = cafes(spark, root).select(
@@ -76,6 +80,11 @@ def masked_places_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*written.files) if written.files else t.limit(0)
 
 
+@requires_table(
+    "parcels",
+    f"code string, zone bigint, geometry string, features map<string,string>, {META}, "
+    "_sdc_last_modified string, _sdc_filename string",
+)
 def parcels_to_jsonl(spark: SparkSession, root: str) -> DataFrame:
     """Sync 'parcels' (bookmarks honoured) and load it as JSON Lines, one
     object per record; bookmarks advance after the files are complete."""
@@ -101,6 +110,7 @@ def parcels_to_jsonl(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).json(written.files)
 
 
+@requires_table("places", PLACES_SCHEMA)
 def flattened_places(spark: SparkSession, root: str, max_depth: int = 2) -> DataFrame:
     """'places' rows with `metadata` and the property bag flattened into
     parent__child columns (nested objects to `max_depth` levels)."""

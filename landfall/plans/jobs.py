@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.plans.landing import Landing
+from landfall.plans.landing import META, PLACES_SCHEMA, ROW_TAIL, Landing, requires_table
 from landfall.plans.sync import SyncRun, sync_table
 from landfall.session import run_folder
 
@@ -21,6 +21,7 @@ def run_sync(spark: SparkSession, root: str, table: str, **kw) -> SyncRun:
     return sync_table(land, land.spec(table), run_folder(spark, f"sync-{table}"), **kw)
 
 
+@requires_table("places", PLACES_SCHEMA)
 def sync_geojson_places(spark: SparkSession, root: str) -> DataFrame:
     """Incremental sync of 'places': changed GeoJSON files, shaped by the
     spec (name, category, id exposed; Note and Rating skipped), WKT geometry,
@@ -28,18 +29,25 @@ def sync_geojson_places(spark: SparkSession, root: str) -> DataFrame:
     return run_sync(spark, root, "places").rows.select(*PLACES_COLUMNS)
 
 
+@requires_table("places_raw", f"name string, id bigint, {ROW_TAIL}")
 def sync_places_raw_geojson(spark: SparkSession, root: str) -> DataFrame:
     """Incremental sync of 'places_raw': geometry kept as GeoJSON text."""
     cols = ("name", "id", "geometry", "features", "metadata", "_sdc_last_modified", "_sdc_filename")
     return run_sync(spark, root, "places_raw").rows.select(*cols)
 
 
+@requires_table("trails", f"name string, {ROW_TAIL}")
 def sync_gpx_trails(spark: SparkSession, root: str) -> DataFrame:
     """Incremental sync of 'trails': waypoints then track segments per file."""
     cols = ("name", "geometry", "features", "metadata", "_sdc_last_modified", "_sdc_filename")
     return run_sync(spark, root, "trails").rows.select(*cols)
 
 
+@requires_table(
+    "osm",
+    "name string, highway string, amenity string, id string, type string, "
+    f"members array<struct<type:string,ref:bigint,role:string>>, {ROW_TAIL}",
+)
 def sync_osm_extract(spark: SparkSession, root: str) -> DataFrame:
     """Incremental sync of 'osm': nodes, assembled ways and relations of
     changed extracts, with name, highway and amenity tags exposed."""
@@ -50,12 +58,14 @@ def sync_osm_extract(spark: SparkSession, root: str) -> DataFrame:
     return run_sync(spark, root, "osm").rows.select(*cols)
 
 
+@requires_table("depots", f"fid bigint, layer string, name string, kind string, {ROW_TAIL}")
 def sync_gpkg_depots(spark: SparkSession, root: str) -> DataFrame:
     """Incremental sync of 'depots': decodable rows of all layers."""
     cols = ("fid", "layer", "name", "kind", "geometry", "features", "metadata", "_sdc_last_modified", "_sdc_filename")
     return run_sync(spark, root, "depots").rows.select(*cols)
 
 
+@requires_table("parcels", f"code string, zone bigint, {ROW_TAIL}")
 def sync_shapefile_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Incremental sync of 'parcels': live Shapefile records in stored metres."""
     cols = ("code", "zone", "geometry", "features", "metadata", "_sdc_last_modified", "_sdc_filename")

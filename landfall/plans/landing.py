@@ -11,6 +11,7 @@ the catalog and the parsed bookmarks.
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,15 @@ class Landing:
         return specs_from_frame(self.table("table_specs"))
 
     def spec(self, name: str) -> TableSpec:
+        """The spec of a table: the valid one of that name if there is one."""
+        for s in self.valid_specs:
+            if s.name == name:
+                return s
         return find(self.specs, name)
 
+    def has_table(self, name: str, valid: bool = True) -> bool:
+        return any(s.name == name for s in (self.valid_specs if valid else self.specs))
+
     @property
     def listing(self) -> DataFrame:
         return self.table("drop_files")
@@ -87,3 +95,26 @@ class Landing:
         return b.groupBy("table_name", "file_name").agg(
             F.max(parse_iso_instant(F.col("replication_key_value"))).alias("bookmark")
         )
+
+
+def requires_table(name: str, schema: str, valid: bool = True):
+    """Decorate a job of (spark, root) that works on one configured table:
+    when the landing zone has no (valid) spec of that name, the job returns
+    an empty result with its columns instead of failing, as a full sync
+    skips invalid specs."""
+
+    def wrap(fn):
+        @functools.wraps(fn)
+        def run(spark: SparkSession, root: str, *args, **kwargs):
+            if not Landing(spark, root).has_table(name, valid):
+                return spark.createDataFrame([], schema)
+            return fn(spark, root, *args, **kwargs)
+
+        return run
+
+    return wrap
+
+
+META = "metadata struct<source:string,driver:string,layer:string>"
+ROW_TAIL = f"geometry string, features map<string,string>, {META}, _sdc_last_modified timestamp, _sdc_filename string"
+PLACES_SCHEMA = f"id bigint, name string, category string, {ROW_TAIL}"

@@ -10,7 +10,7 @@ from landfall import storage
 from landfall.operators.merge import KeyedTable
 from landfall.plans.ingest import read_files, readers_per_spec
 from landfall.plans.jobs import PLACES_COLUMNS, empty_bookmarks, places_from_empty_state, run_sync
-from landfall.plans.landing import Landing
+from landfall.plans.landing import PLACES_SCHEMA, Landing, requires_table
 from landfall.plans.state import StateStore, advance, changed_files
 from landfall.plans.sync import sync_table
 from landfall.session import run_folder
@@ -103,6 +103,7 @@ def full_refresh(land: Landing, table: str, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/version={new}").withColumn("version", F.lit(new).cast("bigint"))
 
 
+@requires_table("places", f"version bigint, {PLACES_SCHEMA}")
 def full_refresh_sync(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of 'places': every matched file reloaded as version v+1."""
     rows = full_refresh(Landing(spark, root), "places", run_folder(spark, "refresh-places"))
@@ -152,6 +153,7 @@ def interrupted_then_resumed(land: Landing, table: str, out_root: str, batches:
     return spark.read.parquet(table_path)
 
 
+@requires_table("places", PLACES_SCHEMA)
 def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """'places' sync interrupted after writing a batch, then resumed from
     its saved state: every row both runs wrote."""
@@ -162,6 +164,10 @@ def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ merges
 
 
+@requires_table(
+    "places",
+    "id bigint, name string, category string, geometry string, source string, ordinal bigint, _sdc_last_modified timestamp",
+)
 def merge_places_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Upsert 'places' by id: the newest row per id (mtime, source, ordinal)."""
     run = places_from_empty_state(spark, root)
@@ -173,6 +179,7 @@ def merge_places_by_key(spark: SparkSession, root: str) -> DataFrame:
     return keyed.upsert(rows)
 
 
+@requires_table("osm", "type string, id string, source string, version int, geometry string, name string")
 def merge_osm_by_type_id(spark: SparkSession, root: str) -> DataFrame:
     """Upsert OSM elements by (type, id), newest copy first by file mtime,
     source, element version and element timestamp."""
@@ -185,6 +192,7 @@ def merge_osm_by_type_id(spark: SparkSession, root: str) -> DataFrame:
     return keyed.upsert(rows).select("type", "id", "source", "version", "geometry", "name")
 
 
+@requires_table("parcels", "code string, zone bigint, area_ha double, geometry string, source string, record int")
 def merge_parcels_by_code(spark: SparkSession, root: str) -> DataFrame:
     """Upsert 'parcels' by CODE: the newest record per code."""
     run = run_sync(spark, root, "parcels", bookmarks=empty_bookmarks(spark))

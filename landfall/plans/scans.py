@@ -15,7 +15,7 @@ from landfall.functions import variants as V
 from landfall.operators.properties import drop_keys, lower_keys, skip_fields
 from landfall.operators.shaping import lineage
 from landfall.plans.ingest import read_files
-from landfall.plans.landing import Landing
+from landfall.plans.landing import Landing, requires_table
 from landfall.plans.state import routable_files
 from landfall.sources import geojson, geopackage, gpx, osm, shapefile
 
@@ -151,12 +151,19 @@ def mixed_rows(land: Landing, table: str = "everything") -> DataFrame:
     return out
 
 
+@requires_table("everything", "source string, driver string, layer string, item string, geometry string", valid=False)
 def mixed_format_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Route the 'everything' spec's files by suffix to their readers and
     union the features: source, driver, layer, item, geometry."""
     return mixed_rows(Landing(spark, root)).select("source", "driver", "layer", "item", "geometry")
 
 
+@requires_table(
+    "everything",
+    "source string, item string, metadata struct<source:string,driver:string,layer:string>, "
+    "_sdc_last_modified timestamp, _sdc_filename string",
+    valid=False,
+)
 def lineage_columns(spark: SparkSession, root: str) -> DataFrame:
     """Lineage of every routed feature: metadata, file mtime, file name."""
     r = mixed_rows(Landing(spark, root))
@@ -181,6 +188,7 @@ def lower_case_keys(spark: SparkSession, root: str) -> DataFrame:
     return _bag_rows(_lowered(Landing(spark, root)))
 
 
+@requires_table("places", "source string, ordinal bigint, key string, value string", valid=False)
 def skip_fields_view(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased bags minus the 'places' spec's skip list (any case)."""
     land = Landing(spark, root)
@@ -189,6 +197,11 @@ def skip_fields_view(spark: SparkSession, root: str) -> DataFrame:
     return _bag_rows(b)
 
 
+@requires_table(
+    "places",
+    "source string, ordinal bigint, id bigint, name string, category string, features map<string,string>",
+    valid=False,
+)
 def expose_fields(spark: SparkSession, root: str) -> DataFrame:
     """Exposed 'places' columns (name, category, id) moved out of the
     skipped bag into typed columns; the rest stays in `features`."""

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from landfall.functions import variants as V
 from landfall.functions.timefmt import utc_date
 from landfall.operators.properties import lower_keys, skip_fields
-from landfall.plans.landing import Landing
+from landfall.plans.landing import Landing, requires_table
 from landfall.plans.ingest import geojson_docs
 from landfall.sources import geojson, gpx
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
+@requires_table("places", "day date, n_features bigint, approx_distinct_ids double", valid=False)
 def approx_distinct_place_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC landing day of the 'places' files: exact feature count and an
     estimate (1% relative standard deviation) of distinct place ids."""
