@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.binary import let
 from landfall.functions.numbers import coord_text
+from landfall.functions.memo import expression_cache
 
 COORDS_TYPE = "array<array<array<array<double>>>>"
 
@@ -50,6 +51,7 @@ _WRAP_ALL = ("MultiPoint", "MultiLineString", "MultiPolygon")
 _WRAP_PART = ("Polygon", "MultiPolygon")
 
 
+@expression_cache
 def coords_wkt(gtype: Column, coords: Column) -> Column:
     """WKT of a normalised (type, part/ring/vertex/ordinate) geometry.
 
@@ -97,6 +99,7 @@ def geojson_coords(g: Column) -> Column:
     )
 
 
+@expression_cache
 def geojson_wkt(g: Column, depth: int = MAX_COLLECTION_DEPTH) -> Column:
     """WKT of a GeoJSON geometry held as a VARIANT; null for null or unknown types.
 
@@ -125,6 +128,7 @@ def geojson_type(g: Column) -> Column:
     return F.try_variant_get(g, "$.type", "string")
 
 
+@expression_cache
 def coords_geojson(gtype: Column, coords: Column) -> Column:
     """GeoJSON text of a normalised geometry: {'type': ..., 'coordinates': ...}."""
 

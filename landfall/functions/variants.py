@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landfall.functions.memo import expression_cache
 
+
+@expression_cache
 def kind(v: Column) -> Column:
     """JSON kind of a value: 'array', 'boolean', 'integer' (whole-valued
     number), 'number', 'object', 'string', or null for absent or JSON null."""
@@ -58,6 +61,7 @@ def as_boolean(v: Column) -> Column:
     return F.when(kind(v) == "boolean", F.try_variant_get(v, "$", "boolean"))
 
 
+@expression_cache
 def typed(v: Column, data_type: str) -> Column:
     """Read a bag value as a column of an inferred type (see catalog inference)."""
     if data_type == "bigint":
@@ -71,6 +75,7 @@ def typed(v: Column, data_type: str) -> Column:
     return as_text(v)
 
 
+@expression_cache
 def json_bag(bag: Column) -> Column:
     """map<string,variant> -> map<string,string> of JSON texts."""
     return F.transform_values(bag, lambda k, v: F.to_json(v))

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.functions import variants as V
+from landfall.functions.memo import expression_cache
 
 
 def _last_wins(entries: Column) -> Column:
@@ -41,6 +42,7 @@ def _last_wins(entries: Column) -> Column:
     )
 
 
+@expression_cache
 def lower_keys(bag: Column) -> Column:
     """Lower-case the top-level keys; when two keys collide the later one wins.
 
@@ -52,6 +54,7 @@ def lower_keys(bag: Column) -> Column:
     return F.when(distinct, F.transform_keys(bag, lambda k, v: F.lower(k))).otherwise(_last_wins(entries))
 
 
+@expression_cache
 def tag_map(tags: Column) -> Column:
     """OSM tag list `array<struct<k,v>>` -> map, last repeated key wins, empty when null."""
     entries = F.coalesce(tags, F.array().cast("array<struct<k:string,v:string>>"))

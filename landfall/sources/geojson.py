@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import geometry as G
+from landfall.functions.memo import expression_cache
 
 _FEATURE = "id string, geometry variant, properties map<string,variant>"
 DOCUMENT_SCHEMA = (
@@ -88,11 +89,13 @@ def features(parsed: DataFrame) -> DataFrame:
     )
 
 
+@expression_cache
 def geometry_wkt(geom: Column) -> Column:
     """WKT of a feature geometry; null when null or absent."""
     return F.when(geom.isNotNull() & ~F.is_variant_null(geom), G.geojson_wkt(geom))
 
 
+@expression_cache
 def geometry_json(geom: Column) -> Column:
     """The geometry object as JSON text; null when null or absent."""
     return F.when(geom.isNotNull() & ~F.is_variant_null(geom), F.to_json(geom))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import binary as B
 from landfall.functions import geometry as G
+from landfall.functions.memo import expression_cache
 from landfall.functions.numbers import coord_text
 
 KEY_COLUMNS = ("source", "layer", "fid", "geom")
@@ -62,9 +63,17 @@ def decode_wkb(df: DataFrame, b: B.Blob, off: Column) -> DataFrame:
         ),
         b.u32(wo + 5, le).alias("_cnt"),
     )
-    z = F.col("_z")
-    d = d.withColumn("_stride", (F.lit(2) + z.cast("int") + F.col("_m").cast("int")) * 8)
-    stride = F.col("_stride")
+    d = d.withColumn("_stride", (F.lit(2) + F.col("_z").cast("int") + F.col("_m").cast("int")) * 8)
+    coords = _wkb_coords(b)
+    return d.withColumn("_wkb_coords", coords).drop("_wo", "_le", "_wt", "_z", "_m", "_cnt", "_stride")
+
+
+@expression_cache
+def _wkb_coords(b: B.Blob) -> Column:
+    """Coordinates of the WKB whose row-level facts are in the columns
+    `_wo` (offset), `_le` (little-endian), `_z`, `_stride`, `_cnt` and
+    `_wkb_type`; built once per context (the tree is large)."""
+    wo, le, z, stride = F.col("_wo"), F.col("_le"), F.col("_z"), F.col("_stride")
     body = wo + 5
     empty = F.array().cast(G.COORDS_TYPE)
 
@@ -91,7 +100,7 @@ def decode_wkb(df: DataFrame, b: B.Blob, off: Column) -> DataFrame:
     polygon = F.array(F.transform(rings, lambda r: _points(b, r["s"], r["c"], le, stride, z)))
     t = F.col("_wkb_type")
     coords = F.when(t == "Point", point).when(t == "LineString", line).when(t == "Polygon", polygon)
-    return d.withColumn("_wkb_coords", coords).drop("_wo", "_le", "_wt", "_z", "_m", "_cnt", "_stride")
+    return coords
 
 
 def decode_blobs(rows: DataFrame) -> DataFrame:

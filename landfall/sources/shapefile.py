@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import binary as B
 from landfall.functions import geometry as G
+from landfall.functions.memo import expression_cache
 from landfall.functions.paths import stem, suffix
 
 # Encodings a .cpg may name that Spark decodes; anything else reads as UTF-8.
@@ -162,6 +163,7 @@ def _inside(p: Column, ring: Column) -> Column:
     return F.aggregate(B.seq(F.size(ring) - 1), F.lit(False), lambda acc, i: acc != crosses(i))
 
 
+@expression_cache
 def _polygon_coords(rings: Column) -> Column:
     """Group rings into polygons (see module docstring).
 
@@ -217,9 +219,21 @@ def shapes(records: DataFrame) -> DataFrame:
     nparts = B.bounded(F.col("_nparts").cast("bigint"), b.n - 44, F.lit(4))
     npoints = B.bounded(F.col("_npoints").cast("bigint"), b.n - 44 - nparts * 4, F.lit(16))
     d = d.withColumn("_np", F.when(is_poly, nparts)).withColumn("_nv", F.when(is_poly, npoints))
-    np_, nv = F.col("_np"), F.col("_nv")
+    np_ = F.col("_np")
     starts = F.transform(B.seq(np_), lambda k: b.i32(k * 4 + 44, True).cast("bigint"))
     d = d.withColumn("_starts", starts)
+    d = d.withColumn("_rings", F.when(is_poly, _record_rings(b)))
+    d = d.withColumn("_poly", F.when(is_poly, _polygon_coords(F.col("_rings"))))
+    gtype = F.when(is_poly, F.when(F.size("_poly") > 1, F.lit("MultiPolygon")).otherwise(F.lit("Polygon")))
+    out = d.select("*", gtype.alias("gtype"), F.col("_poly").alias("coords"))
+    return out.drop("_c_h", "_c_r", "_c_n", "_type", "_nparts", "_npoints", "_np", "_nv", "_starts", "_rings", "_poly")
+
+
+@expression_cache
+def _record_rings(b: B.Blob) -> Column:
+    """Rings of a polygon record whose part count, point count and part
+    starts are in `_np`, `_nv` and `_starts`; built once per context."""
+    np_, nv = F.col("_np"), F.col("_nv")
     pts_at = F.lit(44) + np_ * 4
 
     def ring(k: Column) -> Column:
@@ -230,11 +244,7 @@ def shapes(records: DataFrame) -> DataFrame:
             lambda j: F.array(b.f64(pts_at + (lo + j) * 16, True), b.f64(pts_at + (lo + j) * 16 + 8, True)),
         )
 
-    d = d.withColumn("_rings", F.when(is_poly, F.transform(B.seq(np_), ring)))
-    d = d.withColumn("_poly", F.when(is_poly, _polygon_coords(F.col("_rings"))))
-    gtype = F.when(is_poly, F.when(F.size("_poly") > 1, F.lit("MultiPolygon")).otherwise(F.lit("Polygon")))
-    out = d.select("*", gtype.alias("gtype"), F.col("_poly").alias("coords"))
-    return out.drop("_c_h", "_c_r", "_c_n", "_type", "_nparts", "_npoints", "_np", "_nv", "_starts", "_rings", "_poly")
+    return F.transform(B.seq(np_), ring)
 
 
 # ---------------------------------------------------------------- attributes
