@@ -124,10 +124,6 @@ def geojson_wkt(g: Column, depth: int = MAX_COLLECTION_DEPTH) -> Column:
     return F.when(gtype == "GeometryCollection", collection).otherwise(simple)
 
 
-def geojson_type(g: Column) -> Column:
-    return F.try_variant_get(g, "$.type", "string")
-
-
 @expression_cache
 def coords_geojson(gtype: Column, coords: Column) -> Column:
     """GeoJSON text of a normalised geometry: {'type': ..., 'coordinates': ...}."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.plans.landing import META, PLACES_SCHEMA, ROW_TAIL, Landing, requires_table
+from landfall.plans.landing import PLACES_SCHEMA, ROW_TAIL, Landing, requires_table
 from landfall.plans.sync import SyncRun, sync_table
 from landfall.session import run_folder
 

@@ -88,10 +88,6 @@ def _empty_rows(ing: Ingested, spec: TableSpec, types: Mapping[str, str]) -> Dat
     return spark.createDataFrame([], ", ".join(cols))
 
 
-def public_columns(rows: DataFrame) -> DataFrame:
-    return rows.select(*[c for c in rows.columns if not c.startswith("_") or c.startswith("_sdc_")])
-
-
 @dataclass
 class SyncRun:
     """What one run wrote: the table folder, quarantine folder, state

@@ -3,8 +3,6 @@
 import os
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from landfall.plans import osm_reports
 from landfall.sources import osm
 
