@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.timefmt import parse_iso_instant
+from landfall.plans.catalog import MANIFEST_CTES
 from landfall.plans.landing import Landing
 from landfall.plans.state import changed_files as _changed
 from landfall.plans.state import routable_files, with_bookmarks
@@ -86,6 +87,31 @@ SELECT table_name, file_name,
 FROM bookmarks
 """
 
+_PARSED_BOOKMARKS = ", bm AS (SELECT table_name, file_name, max(bookmark) AS bookmark FROM (" + BOOKMARK_PARSE_SQL + ") GROUP BY ALL)"
+
+# DuckDB SQL: routable files of valid specs with no bookmark or a later mtime.
+CHANGED_FILES_SQL = MANIFEST_CTES + _PARSED_BOOKMARKS + """
+SELECT DISTINCT r.table_name, r.path, r.mtime, b.bookmark
+FROM routable r LEFT JOIN bm b ON b.table_name = r.table_name AND b.file_name = r.file_name
+WHERE b.bookmark IS NULL OR r.mtime > b.bookmark
+"""
+
+# DuckDB SQL: bookmarked routable files classified by mtime against bookmark.
+BOOKMARK_DRIFT_SQL = MANIFEST_CTES + _PARSED_BOOKMARKS + """
+SELECT DISTINCT r.table_name, r.path, r.modified_at, b.bookmark,
+  CASE WHEN r.mtime > b.bookmark THEN 'changed' WHEN r.mtime < b.bookmark THEN 'older_than_bookmark'
+       WHEN r.modified_at > b.bookmark THEN 'same_second' ELSE 'unchanged' END AS status
+FROM routable r JOIN bm b ON b.table_name = r.table_name AND b.file_name = r.file_name
+"""
+
+# DuckDB SQL: bookmarks of valid tables naming no matched file's basename.
+STALE_BOOKMARKS_SQL = MANIFEST_CTES + _PARSED_BOOKMARKS + """
+SELECT b.table_name, b.file_name, b.bookmark FROM bm b
+WHERE b.table_name IN (SELECT table_name FROM valid)
+  AND NOT EXISTS (SELECT 1 FROM manifest m JOIN valid v ON v.spec = m.spec
+                  WHERE m.table_name = b.table_name AND m.file_name = b.file_name)
+"""
+
 # DuckDB SQL: paths listed more than once and whether the copies agree.
 DUPLICATE_LISTINGS_SQL = """
 SELECT path, count(*) AS n_listed, count(DISTINCT (length, modified_at)) = 1 AS agree

@@ -1,8 +1,14 @@
 """DuckDB SQL for the jobs whose results SQL can state, collected from the
 modules that hold each job (the constants live beside the code)."""
 
-from landfall.plans.bookmarks import BOOKMARK_PARSE_SQL, DUPLICATE_LISTINGS_SQL
-from landfall.plans.catalog import FILE_MANIFEST_SQL
+from landfall.plans.bookmarks import (
+    BOOKMARK_DRIFT_SQL,
+    BOOKMARK_PARSE_SQL,
+    CHANGED_FILES_SQL,
+    DUPLICATE_LISTINGS_SQL,
+    STALE_BOOKMARKS_SQL,
+)
+from landfall.plans.catalog import BASENAME_COLLISIONS_SQL, FILE_MANIFEST_SQL, SUFFIX_ROUTING_SQL
 from landfall.plans.osm_reports import (
     DANGLING_RELATION_MEMBERS_SQL,
     DANGLING_WAY_REFS_SQL,
@@ -15,6 +21,11 @@ from landfall.plans.reports import GPKG_DROPPED_ROWS_SQL
 ORACLE_SQL: dict[str, str] = {
     "file_manifest": FILE_MANIFEST_SQL,
     "bookmark_parse": BOOKMARK_PARSE_SQL,
+    "changed_files": CHANGED_FILES_SQL,
+    "bookmark_drift_report": BOOKMARK_DRIFT_SQL,
+    "stale_bookmarks": STALE_BOOKMARKS_SQL,
+    "basename_collisions": BASENAME_COLLISIONS_SQL,
+    "suffix_routing_report": SUFFIX_ROUTING_SQL,
     "duplicate_listings": DUPLICATE_LISTINGS_SQL,
     "osm_tag_frequency": OSM_TAG_FREQUENCY_SQL,
     "osm_id_collisions": OSM_ID_COLLISIONS_SQL,
