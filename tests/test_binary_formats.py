@@ -1,5 +1,6 @@
 """GeoPackage blobs and Shapefiles assembled by hand from the format specifications."""
 
+import json
 import struct
 
 from pyspark.sql import functions as F
@@ -60,6 +61,11 @@ def test_gpkg_decode(spark):
     assert got[7] == ("ok", "little", 2, 56, "LINESTRING (0 0, 1 1, 2 0)")
     assert got[8] == ("ok", "little", 4, 72, "POLYGON ((0 0, 4 0, 4 4, 0 0), (1 1, 2 1, 1 2, 1 1))")
     assert got[9] == ("ok", "little", 5, 8, "POINT (7 8)")
+    gj = {r["fid"]: json.loads(r["geojson"]) for r in geopackage.features(df).collect()}
+    assert gj[8] == {"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 0]], [[1, 1], [2, 1], [1, 2], [1, 1]]]}
+    assert gj[7] == {"type": "LineString", "coordinates": [[0, 0], [1, 1], [2, 0]]}
+    assert gj[5] == {"type": "Point", "coordinates": [1.5, -2.5]}
+    assert sorted(gj) == [5, 6, 7, 8, 9]
 
 
 def _shp(records):
