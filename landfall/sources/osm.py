@@ -109,12 +109,32 @@ def relation_rows(relations: DataFrame) -> DataFrame:
     )
 
 
-def elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
+def unresolved_ways(ways: DataFrame) -> DataFrame:
+    """Way rows without assembly: null geometry, no join with the nodes."""
+    return ways.select(
+        "source",
+        F.col("way_id").cast("string").alias("id"),
+        F.lit("way").alias("type"),
+        F.lit(None).cast("string").alias("geometry"),
+        F.lit(None).cast("string").alias("geojson"),
+        tag_map(F.col("tags")).alias("tags"),
+        F.lit(None).cast(MEMBERS_TYPE).alias("members"),
+        F.coalesce(F.size(F.col("nd_refs")), F.lit(0)).cast("int").alias("n_refs"),
+        F.lit(None).cast("int").alias("n_located"),
+        F.col("way_id").alias("element_id"),
+        "version",
+        "ts",
+    )
+
+
+def elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame, resolve_ways: bool = True) -> DataFrame:
     """All three element kinds as one frame: source, id, type, geometry,
-    geojson, tags, members, n_located (ways only), element_id, version, ts."""
+    geojson, tags, members, n_located (ways only), element_id, version, ts.
+    With `resolve_ways=False` ways keep a null geometry and the node join
+    (the one large shuffle) is skipped."""
     cols = ["source", "id", "type", "geometry", "geojson", "tags", "members", "element_id", "version", "ts"]
     n = node_features(nodes).select(*cols, F.lit(None).cast("int").alias("n_located"))
-    w = way_lines(ways, nodes).select(*cols, "n_located")
+    w = (way_lines(ways, nodes) if resolve_ways else unresolved_ways(ways)).select(*cols, "n_located")
     r = relation_rows(relations).select(*cols, F.lit(None).cast("int").alias("n_located"))
     return n.unionByName(w).unionByName(r)
 

@@ -54,3 +54,14 @@ def test_small_relation_graph(spark, tmp_path):
     assert (1, "r", 1) not in got and got[(2, "r", 2)] == 2
     d = {r["relation_id"]: (r["n_parents"], r["in_cycle"], r["height"]) for r in osm_reports.relation_nesting_depth(spark, str(tmp_path)).collect()}
     assert d == {1: (0, False, None), 2: (2, True, None), 3: (1, True, None), 4: (0, False, 1), 5: (1, False, 0)}
+
+
+def test_unresolved_ways_skip_the_join(spark, sf001):
+    nodes = spark.read.parquet(os.path.join(sf001, "osm_nodes.parquet"))
+    ways = spark.read.parquet(os.path.join(sf001, "osm_ways.parquet"))
+    rels = spark.read.parquet(os.path.join(sf001, "osm_relations.parquet"))
+    e = osm.elements(nodes, ways, rels, resolve_ways=False)
+    w = e.filter("type = 'way'")
+    assert w.count() == ways.count() and w.filter("geometry is not null").count() == 0
+    plan = w._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
