@@ -1,36 +1,47 @@
-"""Byte-level BPE token ids of many texts, each distinct word encoded once.
-
-The tokenizer's own split never joins two words: a space goes with the word
-that follows it, and other white space stands alone. So a block of texts is
-cut into such pieces, each distinct piece is encoded once, and the ids are
-put back in place. Texts with white space or separators outside the usual
-six characters are rare and are encoded whole.
+"""Byte-level BPE token ids of many texts, each distinct word of a block encoded once.
+
+The vocabulary comes from a tokenizer file of the `tokenizers` library. Its
+split never joins two words: a space goes with the word that follows it, and
+other white space stands alone. So a block of texts is cut into such pieces,
+its distinct pieces are encoded in one call, and the ids are put back in
+place. Texts with white space or separators outside the usual six characters
+are rare and are encoded one by one.
 """
 
 from __future__ import annotations
 
+import json
+import os
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.fs
+import tiktoken
+from pyspark import Broadcast
 
 from landfall.llm.words import _SPACE, _hashes, text_buffer
 
-_ODD_SPACE = tuple("\x1c\x1d\x1e\x1f\x85\xa0     　") + tuple(map(chr, range(0x2000, 0x200C)))
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_ODD_SPACE = tuple(map(chr, (0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _ODD_BYTES = np.zeros(256, bool)
 _ODD_BYTES[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
-#: Distinct pieces remembered by a task between blocks.
-REMEMBERED = 200_000
 
 
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a file, its special tokens read as ordinary text."""
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
+def read_vocabulary(path: str) -> dict[bytes, int]:
+    """Token bytes and ids of a byte-level BPE tokenizer file, from any file system that Arrow reads."""
+    files, name = pa.fs.FileSystem.from_uri(path) if "://" in path else (pa.fs.LocalFileSystem(), path)
+    with files.open_input_stream(name) as stream:
+        model = json.loads(stream.read())["model"]
+    # The file writes each byte as a character: printable ones as themselves, the others from U+0100 on.
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    if any(model["vocab"]["".join(m)] != 256 + i for i, m in enumerate(merges)):
+        raise ValueError(f"the ids in {path} do not follow the order of its merges")
+    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if i < 256 + len(merges)}
 
 
 @dataclass
@@ -42,65 +53,94 @@ class Tokens:
 
 
 class Encoder:
-    """Encodes blocks of texts with the tokenizer of a file."""
+    """Encodes blocks of texts with the vocabulary of a tokenizer file; `sizes` holds each token's number of bytes."""
+
+    def __init__(self, vocabulary: dict[bytes, int]):
+        self.model = tiktoken.Encoding("landfall", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(t) for t in vocabulary]
 
-    def __init__(self, path: str):
-        self.path = path
-        self.known: dict[bytes, np.ndarray] = {}
+    def encode_text(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode_ordinary(text), np.uint32)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The token ids of an array of texts without nulls, without special tokens."""
         data, offsets = text_buffer(texts)
-        none = np.zeros(0, np.uint32)
         if not len(data):
-            return Tokens(none, np.zeros(len(offsets), np.int64))
-        start = self._pieces(data, offsets)
+            return Tokens(np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64))
+        start = _pieces(data, offsets)
         end = np.r_[start[1:], len(data)]
         _, at, which = np.unique(_hashes(data, start, end), return_index=True, return_inverse=True)
-        ids = self._encoded(data, start[at], end[at])
-        sizes = np.array([len(x) for x in ids], np.int64)
-        ids, begins = np.concatenate([*ids, none]), np.cumsum(np.r_[0, sizes[:-1]])
+        ids, begins, sizes = self._distinct(data, start[at], end[at])
         n = sizes[which]
         ends = np.cumsum(n)
         flat = ids[np.arange(ends[-1]) + np.repeat(begins[which] - (ends - n), n)]
-        first = np.r_[0, ends][np.searchsorted(start, offsets)]
-        return self._with_odd(texts, data, offsets, Tokens(flat, first))
-
-    @staticmethod
-    def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where pieces start: at a word or the space before it, at the last of several white spaces, and where white space begins."""
-        space = _SPACE[data]
-        before, after = np.r_[True, space[:-1]], np.r_[space[1:], True]
-        begins = offsets[:-1][offsets[:-1] < len(data)]
-        ends = offsets[1:][offsets[1:] > offsets[:-1]] - 1
-        before[begins], after[ends] = False, True
-        cut = space & (~before | ~after)  # white space that follows a word, or stands before one
-        word = ~space & before  # a word after white space ...
-        word[1:] &= data[:-1] != 32  # ... which a single space belongs to
-        cut |= word
-        cut[begins] = True
-        return np.flatnonzero(cut)
-
-    def _encoded(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
-        raw = data.tobytes()
-        pieces = [raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, pieces
-        found = tokenizer(self.path).encode_batch([p.decode() for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, np.uint32)) for p, e in zip(new, found, strict=True))
-        return [self.known[p] for p in pieces]
+        return self._with_odd(texts, data, offsets, Tokens(flat, np.r_[0, ends][np.searchsorted(start, offsets)]))
+
+    def _distinct(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces' ids in a row, where each piece's begin, and how many it has.
+
+        Words stand in one text, a line feed before those without a space of
+        their own; the tokens' sizes tell where a word ends. White space is
+        encoded by itself.
+        """
+        word = ~_SPACE[data[end - 1]]
+        bare = data[start] != 32
+        sizes = np.where(word, end - start + bare, 0)
+        stops = np.cumsum(sizes)
+        source = np.arange(stops[-1]) + np.repeat(start - bare - (stops - sizes), sizes)
+        joined = data[np.maximum(source, 0)]
+        joined[(stops - sizes)[word & bare]] = 10
+        ids = self.encode_text(joined.tobytes().decode())
+        done = np.r_[0, np.cumsum(self.sizes[ids])]
+        begins = np.searchsorted(done, stops - sizes + (word & bare))
+        counts = np.searchsorted(done, stops) - begins
+        parts, total = [ids], len(ids)
+        for i in np.flatnonzero(~word).tolist():
+            parts.append(self.encode_text(data[start[i] : end[i]].tobytes().decode()))
+            begins[i], counts[i] = total, len(parts[-1])
+            total += len(parts[-1])
+        return np.concatenate(parts), begins, counts
 
     def _with_odd(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray, tokens: Tokens) -> Tokens:
-        """Tokens with those of texts that hold unusual white space taken from the whole text."""
+        """The tokens, with those of texts that hold unusual white space taken from the whole text."""
         marks = np.r_[0, np.cumsum(_ODD_BYTES[data])]
-        maybe = np.flatnonzero(marks[offsets[1:]] > marks[offsets[:-1]]).tolist()
         odd: dict[int, np.ndarray] = {}
-        for i in maybe:
+        for i in np.flatnonzero(marks[offsets[1:]] > marks[offsets[:-1]]).tolist():
             text = texts[i].as_py()
             if any(c in text for c in _ODD_SPACE):
-                odd[i] = np.array(tokenizer(self.path).encode(text, add_special_tokens=False).ids, np.uint32)
+                odd[i] = self.encode_text(text)
         if not odd:
             return tokens
         parts = [odd.get(i, tokens.ids[tokens.first[i] : tokens.first[i + 1]]) for i in range(len(texts))]
         return Tokens(np.concatenate(parts), np.cumsum([0, *map(len, parts)]))
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where pieces start: at a word or the one space that goes with it, and where other white space begins."""
+    space = _SPACE[data]
+    before, after = np.r_[True, space[:-1]], np.r_[space[1:], True]
+    begins = offsets[:-1][offsets[:-1] < len(data)]
+    before[begins], after[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = False, True
+    cut = space & (~before | ~after)
+    word = ~space & before
+    word[1:] &= data[:-1] != 32
+    cut |= word
+    cut[begins] = True
+    return np.flatnonzero(cut)
+
+
+_BUILT: dict[str, Encoder] = {}
+
+
+def shared_encoder(path: str, vocabulary: Broadcast) -> Encoder:
+    """The encoder of a file's broadcast vocabulary, built once in a Python worker."""
+    if path not in _BUILT:
+        _BUILT.clear()
+        _BUILT[path] = Encoder(vocabulary.value)
+    return _BUILT[path]
+
+
+def default_vocabulary() -> str:
+    """The 50,257-token byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
