@@ -212,3 +212,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_S
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item that a document repeats, with its place and score."""
     return benchmark_leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_SCORE) -> DataFrame:
+    """The rows of `docs` that repeat no item of `benchmark`. A row without an id cannot be told apart and stays."""
+    leaks = benchmark_leaks(docs, benchmark, least).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

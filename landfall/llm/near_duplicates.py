@@ -177,3 +177,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:
     """Each document with its shingle count, its group of near copies and whether it is the one to keep."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` less all near copies but the one with the smallest id in each group.
+
+    Of rows equal in doc_id and text one stays. Rows that share an id but
+    not the text stay or go together. Rows without an id, or without words, stay.
+    """
+    found = near_duplicates(docs)
+    rest = docs.join(found.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return rest.select(docs.columns)
+    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))

@@ -83,17 +83,19 @@ def cascade_order(docs: DataFrame, rules: Iterable[Rule] = RULES, sample_rows: i
         sample.unpersist()
 
 
-def failed_rule(rules: Iterable[Rule], known: Iterable[str] = ()):
-    """The first of the rules that rejects a document, else null. Features in `known` are columns already."""
+def failed_rule_sql(rules: Iterable[Rule], known: Iterable[str] = ()) -> str:
+    """SQL over text and words for the first of the rules that rejects a document, else null. Features in `known` are columns already."""
     features = {k: k if k in known else f"({v})" for k, v in FEATURES.items()}
-    return F.expr("case " + " ".join(f"when {r.rejects.format_map(features)} then '{r.name}'" for r in rules) + " end")
+    return "case " + " ".join(f"when {r.rejects.format_map(features)} then '{r.name}'" for r in rules) + " end"
 
 
 def passing_documents(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
     """The rows of `docs` (text string, any further columns) that no rule rejects. A null text counts as empty."""
     order = cascade_order(docs, rules)
     row = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return row.withColumn("words", F.expr(WORDS)).where(failed_rule(order).isNull()).select("row.*")
+    # The words are bound inside the condition: a filter on a column of words would split the text anew for each use.
+    failed = F.expr(f"transform(array({WORDS}), words -> {failed_rule_sql(order)})[0]")
+    return row.where(failed.isNull()).select("row.*")
 
 
 def document_quality(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
@@ -108,7 +110,7 @@ def document_quality(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFram
     order = cascade_order(docs, rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("words", F.expr(WORDS))
-    judged = with_features(texts, counts).withColumn("failed_rule", failed_rule(order, counts))
+    judged = with_features(texts, counts).withColumn("failed_rule", F.expr(failed_rule_sql(order, counts)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("failed_rule").isNull()).alias("kept"), "failed_rule")
 
