@@ -12,8 +12,9 @@ its registers: long texts stop after one or two ranks.
 
 Documents that agree in a band of registers share a bucket. A bucket is not
 expanded to pairs: each member is compared with a few centres of its bucket,
-and only where the two are not yet known to be connected. Rounds with more
-and more centres go on until no bucket holds an untested pair of
+and only where the two are not yet known to be connected. The document with
+the most company in its buckets comes first, since that is the original
+which all copies resemble most. Rounds with more and more centres go on until no bucket holds an untested pair of
 unconnected members, so no link is lost in a large bucket.
 """
 
@@ -33,8 +34,8 @@ from landfall.session import run_folder
 REGISTERS = 128
 BAND = 4
 SIMILARITY_PERCENT = 75
-#: A linked pair differs in 1/8 of all 128 signature bits on average; this many are 6 standard deviations more.
-MOST_BITS = 39
+#: A linked pair differs in 1/8 of all 128 signature bits on average; this many are 5 standard deviations more.
+MOST_BITS = 35
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,8 +120,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     name = ["n_shingles", "set_a", "set_b"]
     classes = table(linkable.groupBy(name).agg(F.min("doc_id").alias("id")), "classes")
     members = linkable.join(classes.select(F.col("id").alias("doc_id"), *name), ["doc_id", *name], "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "bits_a", "bits_b", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("bucket")
-    members = table(members.join(shared, "bucket", "left_semi"), "members")
+    company = members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+    members = table(members.join(company, "bucket"), "shared")
+    weights = members.groupBy("id").agg(F.sum("company").alias("weight"))
+    members = table(members.drop("company").join(weights, "id"), "members")
     texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = table(texts.mapInArrow(_shingles, "id long, shingles array<long>"), "sets")
 
@@ -139,11 +142,11 @@ def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
     """Confirmed links (a, b) that connect all documents which links through shared buckets connect.
 
     The first round takes one centre for each member. Later rounds take the
-    smallest member of each of `parts` hash parts of a bucket as its centres,
+    heaviest member of each of `parts` hash parts of a bucket as its centres,
     and retire them once the whole bucket has met them.
     """
-    centres = members.groupBy("bucket").agg(F.min("id").alias("centre"))
-    pairs = members.join(centres, "bucket").groupBy("id").agg(F.min("centre").alias("other")).where("other < id")
+    centres = members.groupBy("bucket").agg(F.max(F.struct("weight", F.col("id").alias("other"))).alias("centre"))
+    pairs = members.join(centres, "bucket").groupBy("id").agg(F.max("centre")["other"].alias("other")).where("other <> id")
     links, turn = table(_confirmed(pairs, sets), "links-0"), 0
     left = members
     while True:
@@ -156,8 +159,7 @@ def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
             return links
         parts = 8 ** (turn - 1)
         part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts))
-        # The smallest id's row: its component, size and bits come along.
-        centres = left.groupBy("bucket", part.alias("part")).agg(F.min(F.struct("id", "component", "n_shingles", "bits_a", "bits_b")).alias("c")).select("bucket", "c")
+        centres = left.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("weight", "id", "component", "n_shingles", "bits_a", "bits_b")).alias("c")).select("bucket", "c")
         differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("c.bits_a"))) + F.bit_count(F.col("bits_b").bitwiseXOR(F.col("c.bits_b")))
         sizes = (100 * F.least("n_shingles", "c.n_shingles") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "c.n_shingles"))
         met = left.join(centres, (left["bucket"] == centres["bucket"]) & (left["component"] != F.col("c.component")) & (differing <= MOST_BITS) & sizes)
