@@ -37,7 +37,7 @@ HELD_OUT = 2
 
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
-REQUEST = "kind int, shard int, block int, grams array<long>, n array<long>"
+REQUEST = "kind int, shard int, block int, grams array<long>, n binary"
 
 
 @dataclass
@@ -78,13 +78,28 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64, copy=False))
 
 
+def _packed(parts: list[np.ndarray]) -> pa.Array:
+    """Each list of counts as bytes, in the smallest integers that hold it: a digit for their size, then the counts."""
+    out = []
+    for part in parts:
+        size = next(k for k in (1, 2, 4, 8) if not len(part) or k == 8 or part.max() < 1 << 8 * k)
+        out.append(b"%d" % size + part.astype(f"<u{size}").tobytes())
+    return pa.array(out, pa.binary())
+
+
+def _unpacked(counts: pa.ChunkedArray) -> np.ndarray:
+    """The counts of all lists in a row."""
+    parts = [np.frombuffer(b, f"<u{b[:1].decode()}", offset=1) for b in counts.to_pylist()]
+    return np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64)
+
+
 def _requests(grams: np.ndarray, n: np.ndarray, kind: int, block: int, bits: int) -> pa.Table:
     """A block's words or pairs with their number in its training texts, cut by the shard that counts them."""
     cuts = np.searchsorted(grams, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
     some = [(s, g, c) for s, (g, c) in enumerate(zip(np.split(grams, cuts), np.split(n, cuts), strict=True)) if len(g)]
     return pa.table({
         "kind": pa.array([kind] * len(some), pa.int32()), "shard": pa.array([s for s, _, _ in some], pa.int32()), "block": pa.array([block] * len(some), pa.int32()),
-        "grams": _lists([g.view(np.int64) for _, g, _ in some]), "n": _lists([c for _, _, c in some]),
+        "grams": _lists([g.view(np.int64) for _, g, _ in some]), "n": _packed([c for _, _, c in some]),
     })
 
 
@@ -110,14 +125,14 @@ def _summed(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     """Distinct grams, their sums, each asked gram's place among them, and where each request begins."""
     lists = requests.column("grams").combine_chunks()
     grams, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    total = _counts(place, requests.column("n").combine_chunks().flatten().to_numpy(), len(grams))
+    total = _counts(place, _unpacked(requests.column("n")), len(grams))
     return grams, total, place, np.cumsum(np.r_[0, lists.value_lengths().to_numpy()])
 
 
 def _answered(requests: pa.Table) -> pa.Table:
     _, total, place, first = _summed(requests)
     answer = total[place]
-    return requests.select(["kind", "shard", "block"]).append_column("n", _lists([answer[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]))
+    return requests.select(["kind", "shard", "block"]).append_column("n", _packed([answer[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]))
 
 
 def _scored(docs: pa.Table, answers: pa.Table, tokens: int, types: int) -> pa.Table:
@@ -126,7 +141,7 @@ def _scored(docs: pa.Table, answers: pa.Table, tokens: int, types: int) -> pa.Ta
         return pa.table(dict(zip(names, [pa.array([], t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())], strict=True)))
     b = _block(_texts(docs))
     answers = answers.sort_by([("kind", "ascending"), ("shard", "ascending")])
-    n = answers.column("n").combine_chunks().flatten().to_numpy()
+    n = _unpacked(answers.column("n"))
     words, pairs = n[: len(b.words)], n[len(b.words) :]
     root = np.log10((words + 1) / (tokens + types + 1))
     # Arc of a pair if training has it, else the failure arc and then the root's.
@@ -174,7 +189,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
 
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
     asked = blocks.groupBy("block").applyInArrow(lambda table: _asked(table, bits), REQUEST)
-    answers = asked.groupBy("kind", "shard").applyInArrow(_answered, "kind int, shard int, block int, n array<long>")
+    answers = asked.groupBy("kind", "shard").applyInArrow(_answered, "kind int, shard int, block int, n binary")
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda texts, counts: _scored(texts, counts, tokens, types), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
