@@ -26,6 +26,8 @@ ROLES = ("", "system", "user", "assistant")
 #: What may follow the start, a system, a user and an assistant message.
 NEXT = ((1, 2), (2,), (3,), (2,))
 MERGE, RELABEL, NAME, INSERT = 1, 3, 2, 4
+#: More for a role that makes a turn the system message.
+INSTRUCT = 2
 STRETCH_TURNS = 1000
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
@@ -38,7 +40,7 @@ def _steps() -> tuple[np.ndarray, dict]:
     for given in range(4):
         for before in range(4):
             for after in (1, 2, 3):
-                label = 0 if given == after else RELABEL if given else NAME
+                label = 0 if given == after else (RELABEL if given else NAME) + (INSTRUCT if after == 1 else 0)
                 options = [(0, "new", 0)] if after in NEXT[before] else []
                 options += [(MERGE, "merge", 0)] if before == after else []
                 options += [(INSERT, "new", empty) for empty in NEXT[before] if after in NEXT[empty]]
