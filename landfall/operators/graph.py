@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landfall.session import checkpoint_root
 
 
-def closure(edges: DataFrame, expandable: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def closure(edges: DataFrame, expandable: DataFrame) -> DataFrame:
     """Everything reachable from each source node.
 
     edges: (src, type, ref) distinct membership edges.
@@ -27,7 +27,7 @@ def closure(edges: DataFrame, expandable: DataFrame, max_levels: int = 10_000) -
     reach = edges.select("src", "type", "ref", F.lit(1).alias("depth")).checkpoint()
     frontier = reach
     level = 1
-    while level < max_levels:
+    while True:
         nxt = (
             frontier.join(expandable, ["type", "ref"])
             .select("src", F.col("node").alias("via"))

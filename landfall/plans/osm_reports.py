@@ -142,7 +142,7 @@ def relation_member_closure(spark: SparkSession, root: str) -> DataFrame:
     return c.select(F.col("src").alias("relation_id"), "type", "ref", F.col("depth").cast("int").alias("depth"))
 
 
-def relation_nesting_depth(spark: SparkSession, root: str, max_levels: int = 10_000) -> DataFrame:
+def relation_nesting_depth(spark: SparkSession, root: str) -> DataFrame:
     """Per relation: parents, whether it lies on a cycle, and its nesting
     height (null when it reaches a cycle)."""
     _, _, rels = _tables(spark, root)
@@ -165,7 +165,7 @@ def relation_nesting_depth(spark: SparkSession, root: str, max_levels: int = 10_
     base = ids.join(reaches_cycle, "src", "left").join(n_children, "src", "left")
     known = base.filter(F.col("blocked").isNull() & F.col("nc").isNull()).select("src", F.lit(0).alias("height")).checkpoint()
     level = 0
-    while level < max_levels:
+    while True:
         cand = (
             child.join(known.select(F.col("src").alias("dst"), "height"), "dst", "left")
             .groupBy("src")

@@ -70,7 +70,9 @@ class StateStore:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in storage.list_children(self.spark, self.root, True) if n.startswith("v="))
+        """Finished versions, oldest first; a folder without the writer's success mark was left by a stopped run."""
+        found = [n for n in storage.list_children(self.spark, self.root, True) if n.startswith("v=")]
+        return sorted(int(n.split("=", 1)[1]) for n in found if storage.exists(self.spark, f"{self.root}/{n}/_SUCCESS"))
 
     def latest(self) -> DataFrame | None:
         v = self.versions()
@@ -80,7 +82,7 @@ class StateStore:
 
     def commit(self, state: DataFrame) -> int:
         """Write a new version; call only after the table rows are committed."""
-        v = self.versions()
-        n = (v[-1] + 1) if v else 1
+        folders = storage.list_children(self.spark, self.root, True)
+        n = 1 + max((int(f.split("=", 1)[1]) for f in folders if f.startswith("v=")), default=0)
         state.select("table_name", "file_name", "bookmark").write.mode("errorifexists").parquet(f"{self.root}/v={n:06d}")
         return n

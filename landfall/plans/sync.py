@@ -14,6 +14,7 @@ the folder names.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -124,6 +125,9 @@ def sync_table(
     supplies rows already read for these files (shared by several tables).
     """
     spark = land.spark
+    store = state or StateStore(spark, f"{out_root}/state")
+    if bookmarks is None:
+        bookmarks = store.latest()  # else the landing zone's, on the first run
     if files is not None:
         pass
     elif full_refresh:
@@ -135,7 +139,8 @@ def sync_table(
     if extra_columns:
         rows = rows.select(*extra_columns, "*")
     table_path = table_path or f"{out_root}/tables/{spec.name}"
-    quarantine_path = f"{out_root}/quarantine/{spec.name}"
+    # Each run has its own list: a file rejected before may be mended now.
+    quarantine_path = f"{out_root}/quarantine/{spec.name}/run={uuid.uuid4().hex[:12]}"
     rows.write.mode("append").parquet(table_path)
     ing.rejected.select("path", "format", "reason").write.mode("append").parquet(quarantine_path)
     version = None
@@ -143,13 +148,11 @@ def sync_table(
     if commit_state:
         old = bookmarks if bookmarks is not None else land.bookmarks
         quarantined = spark.read.parquet(quarantine_path)
-        mine = old.filter(F.col("table_name") == spec.name)
         if full_refresh:
             # A full refresh resets the bookmarks of the files it loaded.
             loaded = files.select("table_name", "file_name").distinct()
-            mine = mine.join(loaded, ["table_name", "file_name"], "left_anti")
-        new_state = advance(mine, files, quarantined)
-        store = state or StateStore(spark, f"{out_root}/state")
+            old = old.join(loaded, ["table_name", "file_name"], "left_anti")
+        new_state = advance(old, files, quarantined)
         version = store.commit(new_state)
         new_state = store.latest()
     return SyncRun(

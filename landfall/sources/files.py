@@ -43,7 +43,7 @@ def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Whole text files as documents: path, modified_at, body (UTF-8)."""
     df = spark.read.format("binaryFile").load(list(paths))
     return df.select(
-        "path", F.col("modificationTime").alias("modified_at"), F.decode(F.col("content"), "UTF-8").alias("body")
+        "path", F.col("modificationTime").alias("modified_at"), F.make_valid_utf8(F.col("content").cast("string")).alias("body")
     )
 
 

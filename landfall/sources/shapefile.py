@@ -170,11 +170,11 @@ def _polygon_coords(rings: Column) -> Column:
     Each intermediate array is bound once with `let`, so the plan holds one
     copy of every step however often later steps read it.
     """
-    tagged = F.transform(rings, lambda r, i: F.struct(i.alias("i"), r.alias("r"), (_ring_area2(r) < 0).alias("cw")))
+    tagged = F.transform(rings, lambda r, i: F.struct(i.alias("i"), r.alias("r"), _ring_area2(r).alias("area2")))
 
     def split(t: Column) -> Column:
         return F.struct(
-            F.filter(t, lambda x: x["cw"]).alias("outers"), F.filter(t, lambda x: ~x["cw"]).alias("holes")
+            F.filter(t, lambda x: x["area2"] < 0).alias("outers"), F.filter(t, lambda x: ~(x["area2"] < 0)).alias("holes")
         )
 
     def assign(oh: Column) -> Column:
@@ -183,9 +183,13 @@ def _polygon_coords(rings: Column) -> Column:
             lambda h: F.struct(
                 h["i"].alias("i"),
                 h["r"].alias("r"),
+                # The smallest ring around the hole: an island's hole is not the mainland's.
                 F.array_min(
-                    F.transform(F.filter(oh["outers"], lambda o: _inside(h["r"][0], o["r"])), lambda o: o["i"])
-                ).alias("owner"),
+                    F.transform(
+                        F.filter(oh["outers"], lambda o: _inside(h["r"][0], o["r"])),
+                        lambda o: F.struct((-o["area2"]).alias("area2"), o["i"].alias("i")),
+                    )
+                )["i"].alias("owner"),
             ),
         )
         return B.let(owned, lambda ow: _assemble(oh["outers"], ow))
@@ -251,7 +255,7 @@ def _record_rings(b: B.Blob) -> Column:
 
 
 def _decode(raw: Column, charset: Column) -> Column:
-    out = F.decode(raw, "UTF-8")
+    out = F.make_valid_utf8(raw.cast("string"))
     for name in sorted(set(CODE_PAGES.values()) - {"UTF-8"}):
         out = F.when(charset == name, F.decode(raw, name)).otherwise(out)
     return out
@@ -266,7 +270,7 @@ def dbf_records(files: DataFrame) -> DataFrame:
     dbf = _of_kind(comps, "dbf", "content")
     cpg = _of_kind(comps, "cpg", "content")
     d = dbf.join(cpg, "stem", "left")
-    cp = F.upper(F.trim(F.decode(F.col("cpg_content"), "UTF-8")))
+    cp = F.upper(F.trim(F.make_valid_utf8(F.col("cpg_content").cast("string"))))
     charset = F.coalesce(
         F.element_at(F.create_map(*[x for k, v in CODE_PAGES.items() for x in (F.lit(k), F.lit(v))]), cp), F.lit("UTF-8")
     )

@@ -36,9 +36,6 @@ READERS = {
 }
 ROUTABLE_SUFFIXES = tuple(READERS)
 
-# Refuse spec tables beyond this size: specs are configuration, not data.
-MAX_SPECS = 10_000
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -105,9 +102,7 @@ class TableSpec:
 def specs_from_frame(df: DataFrame) -> list[TableSpec]:
     """Read a spec table (table_name, paths, primary_keys, expose_fields,
     skip_fields, geometry_format) into TableSpecs, in table order."""
-    rows = df.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} table specs; specs are configuration, not data")
+    rows = df.collect()  # configuration, one row per table
 
     def tup(v: object) -> tuple[str, ...]:
         return tuple(x for x in (v or ()) if x is not None)

@@ -47,3 +47,36 @@ def test_merge_run_by_run_equals_one_merge(spark):
     for part in range(4):
         cur = table.upsert(df.filter(F.col("ordinal") % 4 == part))
     assert {tuple(r) for r in cur.select("id", "source", "ordinal", "value").collect()} == one
+
+
+def test_mended_file_loads_once_and_other_tables_keep_their_bookmarks(spark, tmp_path):
+    # A landing zone made up for this test: one broken file, mended before the second run.
+    from datetime import datetime
+
+    when, later = datetime(2026, 3, 1), datetime(2026, 3, 2)
+    good = '{"type":"Feature","geometry":{"type":"Point","coordinates":[1,2]},"properties":{"ID":1}}'
+
+    def landing(name, body, at):
+        root = str(tmp_path / name)
+        tables = {
+            "drop_files": ([("s3://b/places/a.geojson", 10, at)], "path string, length long, modified_at timestamp"),
+            "geojson_docs": ([("s3://b/places/a.geojson", at, body)], "path string, modified_at timestamp, body string"),
+            "bookmarks": ([("other", "x.gpx", "2026-01-01T00:00:00Z")], "table_name string, file_name string, replication_key_value string"),
+            "table_specs": (
+                [("places", ["s3://b/places/*.geojson"], ["ID"], [], [], None)],
+                "table_name string, paths array<string>, primary_keys array<string>, expose_fields array<string>, skip_fields array<string>, geometry_format string",
+            ),
+        }
+        for table, (rows, schema) in tables.items():
+            spark.createDataFrame(rows, schema).write.parquet(f"{root}/{table}.parquet")
+        return Landing(spark, root)
+
+    out = str(tmp_path / "out")
+    broken = landing("broken", good[:40], when)
+    first = sync_table(broken, broken.spec("places"), out)
+    assert first.quarantine.count() == 1 and first.rows.count() == 0
+    mended = landing("mended", good, later)
+    second = sync_table(mended, mended.spec("places"), out)
+    third = sync_table(mended, mended.spec("places"), out)
+    assert second.quarantine.count() == 0 and third.rows.count() == 1
+    assert {r.table_name for r in third.state.collect()} == {"other", "places"}
