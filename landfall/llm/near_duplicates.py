@@ -14,8 +14,11 @@ Documents that agree in a band of registers share a bucket. A bucket is not
 expanded to pairs: each member is compared with a few centres of its bucket,
 and only where the two are not yet known to be connected. The document with
 the most company in its buckets comes first, since that is the original
-which all copies resemble most. Rounds with more and more centres go on until no bucket holds an untested pair of
-unconnected members, so no link is lost in a large bucket.
+which all copies resemble most. Rounds with more and more centres go on until
+no bucket holds an untested pair of unconnected members, so no link is lost in
+a large bucket. In those rounds a small bitmap per document gives a lower bound
+of how many shingles two sets do not share, and only pairs that may still be
+similar enough have their full sets compared.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ BAND = 4
 SIMILARITY_PERCENT = 75
 #: A linked pair differs in 1/8 of all 128 signature bits on average; this many are 5 standard deviations more.
 MOST_BITS = 35
+#: Each set's bitmap has so many bits; bit i is set if an odd number of its shingles fall on i.
+PARITY_BITS = 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,12 +92,23 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def parity_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One bitmap per set, in 64-bit words. Shared elements cancel out, so two bitmaps differ in no more bits than their sets differ in elements."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.concatenate([*sets, np.zeros(0, np.uint64)]) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(owner * PARITY_BITS + place, minlength=len(sets) * PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(sets), -1)
+
+
 def _shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (id, distinct shingles)."""
+    """(doc_id, text) to (id, set size, distinct shingles, their bitmap)."""
     for block in text_blocks(batches, "text"):
         sets = shingle_sets(words_of(block.column("text")))
         ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))], ["id", "shingles"])
+        shingles = pa.ListArray.from_arrays(ends, np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
+        parity = parity_bitmaps(sets)
+        parity = pa.ListArray.from_arrays(np.arange(0, parity.size + 1, parity.shape[1], dtype=np.int32), parity.reshape(-1))
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), shingles, parity], ["id", "n_shingles", "shingles", "parity"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -125,7 +141,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     weights = members.groupBy("id").agg(F.sum("company").alias("weight"))
     members = table(members.drop("company").join(weights, "id"), "members")
     texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = table(texts.mapInArrow(_shingles, "id long, shingles array<long>"), "sets")
+    sets = table(texts.mapInArrow(_shingles, "id long, n_shingles long, shingles array<long>, parity array<long>"), "sets")
 
     links = _links(members, sets, table)
     found = classes.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
@@ -148,7 +164,7 @@ def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
     centres = members.groupBy("bucket").agg(F.max(F.struct("weight", F.col("id").alias("other"))).alias("centre"))
     pairs = members.join(centres, "bucket").groupBy("id").agg(F.max("centre")["other"].alias("other")).where("other <> id")
     links, turn = table(_confirmed(pairs, sets), "links-0"), 0
-    left = members
+    left = members.join(sets.select("id", "n_shingles", "parity").distinct(), ["id", "n_shingles"])
     while True:
         labels = connected_components(links).withColumnRenamed("node", "id")
         left = left.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -159,10 +175,12 @@ def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
             return links
         parts = 8 ** (turn - 1)
         part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts))
-        centres = left.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("weight", "id", "component", "n_shingles", "bits_a", "bits_b")).alias("c")).select("bucket", "c")
+        centres = left.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("weight", "id", "component", "n_shingles", "bits_a", "bits_b", "parity")).alias("c")).select("bucket", "c")
         differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("c.bits_a"))) + F.bit_count(F.col("bits_b").bitwiseXOR(F.col("c.bits_b")))
         sizes = (100 * F.least("n_shingles", "c.n_shingles") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "c.n_shingles"))
-        met = left.join(centres, (left["bucket"] == centres["bucket"]) & (left["component"] != F.col("c.component")) & (differing <= MOST_BITS) & sizes)
+        unshared = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("c.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+        near = (100 + SIMILARITY_PERCENT) * unshared <= (100 - SIMILARITY_PERCENT) * (F.col("n_shingles") + F.col("c.n_shingles"))
+        met = left.join(centres, (left["bucket"] == centres["bucket"]) & (left["component"] != F.col("c.component")) & (differing <= MOST_BITS) & sizes & near)
         pairs = met.select(F.greatest("id", "c.id").alias("id"), F.least("id", "c.id").alias("other")).distinct()
         links = links.union(table(_confirmed(pairs, sets), f"links-{turn}"))
         left = left.join(centres.select("bucket", F.col("c.id").alias("id")), ["bucket", "id"], "left_anti")
@@ -170,6 +188,7 @@ def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (id, other) whose full shingle sets are similar enough, as (a, b)."""
+    sets = sets.select("id", "shingles")
     one = pairs.join(sets, "id").withColumnRenamed("shingles", "x")
     two = one.join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("y")), "other")
     common = two.select(F.col("id").alias("a"), F.col("other").alias("b"), F.size(F.array_intersect("x", "y")).cast("long").alias("n"), (F.size("x").cast("long") + F.size("y")).alias("total"))
