@@ -11,9 +11,10 @@ The work is split so no row holds more than one file: the `.shp` (with its
 and the two sides are joined on (stem, record number). Binary fields are
 read from hex text (`landfall.functions.binary`); polygons are assembled with
 higher-order functions: clockwise rings are outer rings, each
-counter-clockwise ring is a hole of the first outer ring containing its first
+counter-clockwise ring is a hole of the smallest outer ring containing its first
 vertex (a hole no outer ring contains becomes an outer ring of its own), and
-vertex order is kept as stored. Coordinates pass through unprojected.
+vertex order is kept as stored. Points, point sets and lines are read too, all
+from x and y only. Coordinates pass through unprojected.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from landfall.functions import geometry as G
 from landfall.functions.memo import expression_cache
 from landfall.functions.paths import stem, suffix
 
-# Encodings a .cpg may name that Spark decodes; anything else reads as UTF-8.
+# Encodings a .cpg may name that Spark decodes. Windows code pages are read
+# besides these (see `_decode`); anything else reads as UTF-8.
 CODE_PAGES = {
     "UTF-8": "UTF-8",
     "UTF8": "UTF-8",
@@ -42,7 +44,18 @@ CODE_PAGES = {
     "UTF-16BE": "UTF-16BE",
 }
 
+# Bytes 128 to 255 as ISO-8859-1 text, and what they mean in each Windows code page.
+HIGH_BYTES = [bytes([i]) for i in range(128, 256)]
+LATIN_LETTERS = b"".join(HIGH_BYTES).decode("latin-1")
+WINDOWS_LETTERS = {
+    str(page): "".join(b.decode(f"cp{page}", "ignore") or b.decode("latin-1") for b in HIGH_BYTES) for page in range(1250, 1259)
+}
+
+# Shape types: plain, with Z and with M.
+POINT_TYPES = (1, 11, 21)
+LINE_TYPES = (3, 13, 23)
 POLYGON_TYPES = (5, 15, 25)
+MULTIPOINT_TYPES = (8, 18, 28)
 
 
 def components(files: DataFrame) -> DataFrame:
@@ -209,33 +222,51 @@ def _assemble(outers: Column, owned: Column) -> Column:
 
 
 def shapes(records: DataFrame) -> DataFrame:
-    """Decode polygon records: adds gtype ('Polygon'/'MultiPolygon' or null
-    for a null shape) and coords (normalised, x/y in stored units)."""
+    """Decode shape records: adds gtype and coords (normalised, x/y in stored
+    units), both null for a null shape, an unknown shape type and a record
+    shorter than its own counts say.
+
+    A line of one part is a LineString, of several a MultiLineString; a
+    polygon with one outer ring is a Polygon, with several a MultiPolygon.
+    """
     d = B.with_hex(records, "content", "_c")
     b = B.Blob.of("_c")
-    d = d.select(
-        "*",
-        b.i32(0, True).alias("_type"),
-        b.i32(36, True).alias("_nparts"),
-        b.i32(40, True).alias("_npoints"),
+    kind = F.col("_type")
+    d = d.withColumn("_type", b.i32(0, True))
+    # Parts and points of lines and polygons; a point set has its number of points first.
+    d = d.select("*", b.i32(36, True).cast("bigint").alias("_first"), b.i32(40, True).cast("bigint").alias("_second"))
+    first, second = F.col("_first"), F.col("_second")
+    parted = kind.isin(*LINE_TYPES, *POLYGON_TYPES) & (first > 0) & (second >= 0) & (first * 4 + second * 16 + 44 <= b.n)
+    d = d.withColumn("_np", F.when(parted, first)).withColumn("_nv", F.when(parted, second))
+    d = d.withColumn("_starts", F.transform(B.seq(F.col("_np")), lambda k: b.i32(k * 4 + 44, True).cast("bigint")))
+    d = d.withColumn("_rings", F.when(F.col("_np").isNotNull(), _record_rings(b)))
+
+    def vertex(at: Column) -> Column:
+        return F.array(F.array(F.array(b.f64(at, True), b.f64(at + 8, True))))
+
+    rings = F.col("_rings")
+    coords = (
+        F.when(kind.isin(*POLYGON_TYPES) & rings.isNotNull(), _polygon_coords(rings))
+        .when(kind.isin(*LINE_TYPES), F.transform(rings, lambda r: F.array(r)))
+        .when(kind.isin(*POINT_TYPES) & (b.n >= 20), F.array(vertex(F.lit(4))))
+        .when(kind.isin(*MULTIPOINT_TYPES) & (first >= 0) & (first * 16 + 40 <= b.n), F.transform(B.seq(first), lambda j: vertex(j * 16 + 40)))
+    )
+    d = d.withColumn("coords", coords)
+    several = F.size("coords") > 1
+    gtype = F.when(
+        F.col("coords").isNotNull(),
+        F.when(kind.isin(*POLYGON_TYPES), F.when(several, F.lit("MultiPolygon")).otherwise(F.lit("Polygon")))
+        .when(kind.isin(*LINE_TYPES), F.when(several, F.lit("MultiLineString")).otherwise(F.lit("LineString")))
+        .when(kind.isin(*POINT_TYPES), F.lit("Point"))
+        .otherwise(F.lit("MultiPoint")),
     )
-    is_poly = F.col("_type").isin(*POLYGON_TYPES) & (F.col("_nparts") > 0)
-    nparts = B.bounded(F.col("_nparts").cast("bigint"), b.n - 44, F.lit(4))
-    npoints = B.bounded(F.col("_npoints").cast("bigint"), b.n - 44 - nparts * 4, F.lit(16))
-    d = d.withColumn("_np", F.when(is_poly, nparts)).withColumn("_nv", F.when(is_poly, npoints))
-    np_ = F.col("_np")
-    starts = F.transform(B.seq(np_), lambda k: b.i32(k * 4 + 44, True).cast("bigint"))
-    d = d.withColumn("_starts", starts)
-    d = d.withColumn("_rings", F.when(is_poly, _record_rings(b)))
-    d = d.withColumn("_poly", F.when(is_poly, _polygon_coords(F.col("_rings"))))
-    gtype = F.when(is_poly, F.when(F.size("_poly") > 1, F.lit("MultiPolygon")).otherwise(F.lit("Polygon")))
-    out = d.select("*", gtype.alias("gtype"), F.col("_poly").alias("coords"))
-    return out.drop("_c_h", "_c_r", "_c_n", "_type", "_nparts", "_npoints", "_np", "_nv", "_starts", "_rings", "_poly")
+    out = d.withColumn("gtype", gtype)
+    return out.drop("_c_h", "_c_r", "_c_n", "_type", "_first", "_second", "_np", "_nv", "_starts", "_rings")
 
 
 @expression_cache
 def _record_rings(b: B.Blob) -> Column:
-    """Rings of a polygon record whose part count, point count and part
+    """Rings or lines of a record whose part count, point count and part
     starts are in `_np`, `_nv` and `_starts`; built once per context."""
     np_, nv = F.col("_np"), F.col("_nv")
     pts_at = F.lit(44) + np_ * 4
@@ -258,7 +289,9 @@ def _decode(raw: Column, charset: Column) -> Column:
     out = F.make_valid_utf8(raw.cast("string"))
     for name in sorted(set(CODE_PAGES.values()) - {"UTF-8"}):
         out = F.when(charset == name, F.decode(raw, name)).otherwise(out)
-    return out
+    letters = F.element_at(F.create_map(*[F.lit(x) for page in WINDOWS_LETTERS.items() for x in page]), charset)
+    windows = F.call_function("translate", F.decode(raw, "ISO-8859-1"), F.lit(LATIN_LETTERS), letters)
+    return F.when(charset.isin(*WINDOWS_LETTERS), windows).otherwise(out)
 
 
 def dbf_records(files: DataFrame) -> DataFrame:
@@ -272,7 +305,9 @@ def dbf_records(files: DataFrame) -> DataFrame:
     d = dbf.join(cpg, "stem", "left")
     cp = F.upper(F.trim(F.make_valid_utf8(F.col("cpg_content").cast("string"))))
     charset = F.coalesce(
-        F.element_at(F.create_map(*[x for k, v in CODE_PAGES.items() for x in (F.lit(k), F.lit(v))]), cp), F.lit("UTF-8")
+        F.element_at(F.create_map(*[x for k, v in CODE_PAGES.items() for x in (F.lit(k), F.lit(v))]), cp),
+        F.nullif(F.regexp_extract(cp, r"^(?:ANSI |CP|WINDOWS-)?(125[0-8])$", 1), F.lit("")),
+        F.lit("UTF-8"),
     )
     d = B.with_hex(d.withColumn("_cs", charset), "dbf_content", "_d")
     b = B.Blob.of("_d")

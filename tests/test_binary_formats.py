@@ -5,6 +5,7 @@ import struct
 
 from pyspark.sql import functions as F
 
+from landfall.functions import geometry as G
 from landfall.sources import geopackage, shapefile
 
 
@@ -147,3 +148,42 @@ def test_shapefile(spark):
     assert blank["zone"] is None and blank["active"] is None and blank["surveyed"] is None
     rejected = [r["path"] for r in shapefile.rejected(files).collect()]
     assert rejected == ["s3://b/q/lonely.shp"]
+
+
+def _shape_rows(spark, contents):
+    return spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(contents)], "record int, content binary")
+
+
+def test_points_and_lines(spark):
+    box = struct.pack("<4d", 0, 0, 0, 0)
+    line = box + struct.pack("<iii", 1, 2, 0) + struct.pack("<4d", 0, 0, 1, 2)
+    lines = box + struct.pack("<iiii", 2, 4, 0, 2) + struct.pack("<8d", 0, 0, 1, 2, 5, 5, 6, 7)
+    contents = [
+        struct.pack("<idd", 1, 1.5, -2),
+        struct.pack("<idddd", 11, 3, 4, 9, 0),
+        struct.pack("<i", 8) + box + struct.pack("<i", 1) + struct.pack("<dd", 7, 8),
+        struct.pack("<i", 18) + box + struct.pack("<i", 2) + struct.pack("<4d", 7, 8, 9, 10) + struct.pack("<4d", 0, 1, 1, 1),
+        struct.pack("<i", 3) + line,
+        struct.pack("<i", 13) + lines + struct.pack("<6d", 0, 1, 1, 1, 1, 1),
+        struct.pack("<i", 0),
+        (struct.pack("<i", 3) + lines)[:-8],
+        struct.pack("<i", 31) + box,
+    ]
+    rows = shapefile.shapes(_shape_rows(spark, contents)).select("record", G.coords_wkt(F.col("gtype"), F.col("coords")).alias("wkt"))
+    assert [r.wkt for r in rows.orderBy("record").collect()] == [
+        "POINT (1.5 -2)", "POINT (3 4)", "MULTIPOINT ((7 8))", "MULTIPOINT ((7 8), (9 10))",
+        "LINESTRING (0 0, 1 2)", "MULTILINESTRING ((0 0, 1 2), (5 5, 6 7))", None, None, None,
+    ]
+
+
+def test_windows_code_pages(spark):
+    """Made-up owner names stored in the code page that the .cpg names."""
+    def files(folder, page, name):
+        table = bytearray(_dbf([("OWNER", "C", 10, 0)], [(False, [" "])]))
+        table[-11:-1] = name.encode(f"cp{page[-4:]}").ljust(10)
+        return [(f"{folder}/a.dbf", table), (f"{folder}/a.cpg", bytearray(page.encode()))]
+
+    rows = files("w", "1252", "Café €") + files("c", "windows-1251", "Мост")
+    docs = spark.createDataFrame(rows, "path string, content binary").withColumn("modified_at", F.current_timestamp())
+    got = {r["stem"]: r["bag"]["owner"].toPython() for r in shapefile.dbf_records(docs).collect()}
+    assert got == {"w/a": "Café €", "c/a": "Мост"}
