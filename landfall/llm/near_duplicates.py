@@ -10,15 +10,14 @@ fraction. Ranks are dealt one at a time for all shingles of a block of
 texts, and a text is left alone as soon as no later rank could lower any of
 its registers: long texts stop after one or two ranks.
 
-Documents that agree in a band of registers share a bucket. A bucket is not
-expanded to pairs: each member is compared with a few centres of its bucket,
-and only where the two are not yet known to be connected. The document with
-the most company in its buckets comes first, since that is the original
-which all copies resemble most. Rounds with more and more centres go on until
-no bucket holds an untested pair of unconnected members, so no link is lost in
-a large bucket. In those rounds a small bitmap per document gives a lower bound
-of how many shingles two sets do not share, and only pairs that may still be
-similar enough have their full sets compared.
+Documents that agree in a band of registers share a bucket. Each member is
+first compared with a few centres, the documents with the most company in
+their buckets, since those are the originals which all copies resemble most.
+That connects a large group of copies without expanding it to pairs. Members
+that are then still apart from the largest component of a bucket are compared
+with all the others there, so no link is lost. A small bitmap per document
+gives a lower bound of how many shingles two sets do not share, and only pairs
+that may still be similar enough have their full sets compared.
 """
 
 from __future__ import annotations
@@ -41,6 +40,10 @@ SIMILARITY_PERCENT = 75
 MOST_BITS = 35
 #: Each set's bitmap has so many bits; bit i is set if an odd number of its shingles fall on i.
 PARITY_BITS = 512
+#: A bucket is compared in parts of about so many members.
+PART_MEMBERS = 1024
+
+_COMPARED = ["id", "component", "n_shingles", "bits_a", "bits_b", "parity"]
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -157,33 +160,43 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
     """Confirmed links (a, b) that connect all documents which links through shared buckets connect.
 
-    The first round takes one centre for each member. Later rounds take the
-    heaviest member of each of `parts` hash parts of a bucket as its centres,
-    and retire them once the whole bucket has met them.
+    Members first meet the heaviest centre among all their buckets, then the
+    heaviest one of each bucket. Where a bucket still holds several
+    components, every member outside its largest one meets all the others.
     """
     centres = members.groupBy("bucket").agg(F.max(F.struct("weight", F.col("id").alias("other"))).alias("centre"))
     pairs = members.join(centres, "bucket").groupBy("id").agg(F.max("centre")["other"].alias("other")).where("other <> id")
-    links, turn = table(_confirmed(pairs, sets), "links-0"), 0
-    left = members.join(sets.select("id", "n_shingles", "parity").distinct(), ["id", "n_shingles"])
-    while True:
-        labels = connected_components(links).withColumnRenamed("node", "id")
-        left = left.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-        turn += 1
-        left = table(left.join(mixed, "bucket", "left_semi"), f"left-{turn}")
-        if left.isEmpty():
-            return links
-        parts = 8 ** (turn - 1)
-        part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts))
-        centres = left.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("weight", "id", "component", "n_shingles", "bits_a", "bits_b", "parity")).alias("c")).select("bucket", "c")
-        differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("c.bits_a"))) + F.bit_count(F.col("bits_b").bitwiseXOR(F.col("c.bits_b")))
-        sizes = (100 * F.least("n_shingles", "c.n_shingles") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "c.n_shingles"))
-        unshared = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("c.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-        near = (100 + SIMILARITY_PERCENT) * unshared <= (100 - SIMILARITY_PERCENT) * (F.col("n_shingles") + F.col("c.n_shingles"))
-        met = left.join(centres, (left["bucket"] == centres["bucket"]) & (left["component"] != F.col("c.component")) & (differing <= MOST_BITS) & sizes & near)
-        pairs = met.select(F.greatest("id", "c.id").alias("id"), F.least("id", "c.id").alias("other")).distinct()
-        links = links.union(table(_confirmed(pairs, sets), f"links-{turn}"))
-        left = left.join(centres.select("bucket", F.col("c.id").alias("id")), ["bucket", "id"], "left_anti")
+    links = table(_confirmed(pairs, sets), "links-0")
+
+    left = table(_unsettled(members.join(sets.select("id", "n_shingles", "parity").distinct(), ["id", "n_shingles"]), links), "left-1")
+    centres = left.groupBy("bucket").agg(F.max(F.struct("weight", *_COMPARED)).alias("c"))
+    links = links.union(table(_confirmed(_candidates(left.join(centres, "bucket")), sets), "links-1"))
+
+    left = table(_unsettled(left, links), "left-2")
+    sizes = left.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.ceil(F.sum("count") / PART_MEMBERS).alias("parts"))
+    left = left.join(sizes, "bucket")
+    # Large buckets are dealt out in parts, and the members outside the largest component visit each part.
+    visitors = left.where("component <> largest").select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct(*_COMPARED).alias("c"))
+    met = left.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).join(visitors, ["bucket", "part"]).where((F.col("component") == F.col("largest")) | (F.col("id") < F.col("c.id")))
+    return links.union(table(_confirmed(_candidates(met), sets), "links-2"))
+
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their component so far."""
+    labels = connected_components(links).withColumnRenamed("node", "id")
+    members = members.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
+    return members.join(mixed, "bucket", "left_semi")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """The distinct pairs (id, other) of a member and the one it met, `c`, that are not yet connected and may be similar enough."""
+    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("c.bits_a"))) + F.bit_count(F.col("bits_b").bitwiseXOR(F.col("c.bits_b")))
+    sizes = 100 * F.least("n_shingles", "c.n_shingles") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "c.n_shingles")
+    unshared = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("c.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    near = (100 + SIMILARITY_PERCENT) * unshared <= (100 - SIMILARITY_PERCENT) * (F.col("n_shingles") + F.col("c.n_shingles"))
+    met = met.where((F.col("component") != F.col("c.component")) & sizes & (differing <= MOST_BITS) & near)
+    return met.select(F.greatest("id", "c.id").alias("id"), F.least("id", "c.id").alias("other")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
