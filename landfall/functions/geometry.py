@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.binary import let
+from landfall.functions.binary import let, seq
 from landfall.functions.numbers import coord_text
 from landfall.functions.memo import expression_cache
 
@@ -28,8 +28,8 @@ COORDS_TYPE = "array<array<array<array<double>>>>"
 # GeoJSON geometry type names, as they appear in files.
 GEOJSON_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection")
 
-# How deep GeometryCollections may nest inside each other.
-MAX_COLLECTION_DEPTH = 2
+# A vertex with a third ordinate, in the JSON text of a geometry.
+_Z_VERTEX = r'"coordinates":[\[\]0-9eE+.,-]*\[[0-9eE+.-]+,[0-9eE+.-]+,[0-9-]'
 
 
 def _vertex(v: Column) -> Column:
@@ -99,29 +99,44 @@ def geojson_coords(g: Column) -> Column:
     )
 
 
+def _geometry_type(g: Column) -> Column:
+    return F.try_variant_get(g, "$.type", "string")
+
+
+def _piece(text: str | Column | None, g: Column | None = None) -> Column:
+    """A piece of WKT: finished text, or a geometry still to be written."""
+    text = text if isinstance(text, Column) else F.lit(text)
+    return F.struct(text.cast("string").alias("text"), (F.lit(None) if g is None else g).cast("variant").alias("g"))
+
+
+def _opened(g: Column) -> Column:
+    """The pieces of a GeometryCollection: its own text around its members. Members of unknown type are left out."""
+    members = F.filter(F.try_variant_get(g, "$.geometries", "array<variant>"), lambda m: _geometry_type(m).isin(*GEOJSON_TYPES))
+    z = F.when(F.to_json(g).rlike(_Z_VERTEX), F.lit(" Z")).otherwise(F.lit(""))
+    inner = F.flatten(F.transform(members, lambda m, i: F.array(_piece(F.when(i > 0, F.lit(", ")).otherwise(F.lit(""))), _piece(None, m))))
+    return F.when(F.coalesce(F.size(members), F.lit(0)) <= 0, F.array(_piece("GEOMETRYCOLLECTION EMPTY"))).otherwise(
+        F.concat(F.array(_piece(F.concat(F.lit("GEOMETRYCOLLECTION"), z, F.lit(" (")))), inner, F.array(_piece(")")))
+    )
+
+
 @expression_cache
-def geojson_wkt(g: Column, depth: int = MAX_COLLECTION_DEPTH) -> Column:
+def geojson_wkt(g: Column) -> Column:
     """WKT of a GeoJSON geometry held as a VARIANT; null for null or unknown types.
 
-    GeometryCollections render their members recursively, up to
-    MAX_COLLECTION_DEPTH levels of nesting.
+    GeometryCollections are opened one level at a time, as often as the
+    geometry names members, so they may nest to any depth.
     """
-    gtype = F.try_variant_get(g, "$.type", "string")
-    simple = coords_wkt(gtype, geojson_coords(g))
-    if depth <= 0:
-        return simple
-    members = F.try_variant_get(g, "$.geometries", "array<variant>")
-    member_wkt = F.transform(members, lambda m: geojson_wkt(m, depth - 1))
-    collection = F.when(F.coalesce(F.size(members), F.lit(0)) <= 0, F.lit("GEOMETRYCOLLECTION EMPTY")).otherwise(
-        F.concat(
-            F.lit("GEOMETRYCOLLECTION"),
-            F.when(F.exists(member_wkt, lambda w: w.rlike(r"^[A-Z]+ Z ")), F.lit(" Z")).otherwise(F.lit("")),
-            F.lit(" ("),
-            F.array_join(member_wkt, ", "),
-            F.lit(")"),
-        )
-    )
-    return F.when(gtype == "GeometryCollection", collection).otherwise(simple)
+    is_collection = _geometry_type(g) == "GeometryCollection"
+    levels = F.when(is_collection, F.regexp_count(F.to_json(g), F.lit('"geometries":'))).otherwise(F.lit(0))
+
+    def open_level(pieces: Column, _level: Column) -> Column:
+        opened = F.transform(pieces, lambda p: F.when(_geometry_type(p["g"]) == "GeometryCollection", _opened(p["g"])).otherwise(F.array(p)))
+        return F.flatten(opened)
+
+    # A collection without a "geometries" key is opened too.
+    pieces = F.aggregate(seq(levels + is_collection.cast("int")), F.array(_piece(None, g)), open_level)
+    text = F.transform(pieces, lambda p: F.coalesce(p["text"], coords_wkt(_geometry_type(p["g"]), geojson_coords(p["g"]))))
+    return F.when(_geometry_type(g).isin(*GEOJSON_TYPES), F.array_join(text, ""))
 
 
 @expression_cache

@@ -49,3 +49,20 @@ def test_lower_keys_later_wins_and_skip_any_case(spark):
     assert bag == {"name": '"b"', "note": '"x"', "n": "1"}
     skipped = f.select(skip_fields(lower_keys(F.col("props")), ["Note"]).alias("b")).collect()[0]["b"]
     assert sorted(skipped) == ["n", "name"]
+
+
+def test_collections_nest_to_any_depth(spark):
+    def nested(depth, *members):
+        return '{"type":"GeometryCollection","geometries":[%s]}' % ",".join([nested(depth - 1, *members)] if depth else members)
+
+    point, high, odd = '{"type":"Point","coordinates":[1,2]}', '{"type":"Point","coordinates":[1,2,3]}', '{"type":"Circle"}'
+    cases = {
+        nested(5, point, odd, point): "GEOMETRYCOLLECTION (" * 6 + "POINT (1 2), POINT (1 2)" + ")" * 6,
+        nested(1, high): "GEOMETRYCOLLECTION Z (GEOMETRYCOLLECTION Z (POINT Z (1 2 3)))",
+        nested(1): "GEOMETRYCOLLECTION (GEOMETRYCOLLECTION EMPTY)",
+        '{"type":"GeometryCollection"}': "GEOMETRYCOLLECTION EMPTY",
+        point: "POINT (1 2)",
+        odd: None,
+    }
+    rows = spark.createDataFrame([(g,) for g in cases], "g string").withColumn("w", geojson.geometry_wkt(F.parse_json("g")))
+    assert {r["g"]: r["w"] for r in rows.collect()} == cases
