@@ -21,10 +21,13 @@ from landfall.functions import geometry as G
 from landfall.functions.memo import expression_cache
 
 _FEATURE = "id string, geometry variant, properties map<string,variant>"
-DOCUMENT_SCHEMA = (
-    f"type string, {_FEATURE}, features array<struct<type string, {_FEATURE}>>, _corrupt_record string"
-)
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+DOCUMENT_SCHEMA = f"type string, {_FEATURE}, features array<struct<type string, {_FEATURE}>>"
+_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 OK = "ok"
 INVALID_JSON = "invalid_json"
@@ -37,11 +40,14 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     `status` is 'ok', 'invalid_json' or 'no_geometry'. A body that the
     fixed schema cannot hold is re-checked as plain JSON so that valid JSON
     of another shape counts as 'no_geometry' rather than 'invalid_json'.
+    The parser stops at the end of a value, so bodies are wrapped in another
+    one with a last key: text after the document then hides or breaks it.
     """
-    doc = F.from_json(F.col("body"), DOCUMENT_SCHEMA, _OPTIONS)
-    parsed = docs.withColumn("doc", doc)
-    corrupt = F.col("doc._corrupt_record").isNotNull()
-    invalid = corrupt & F.try_parse_json(F.col("body")).isNull()
+    wrapped = F.concat(F.lit('{"doc":'), F.col("body"), F.lit(',"end":0}'))
+    parsed = docs.withColumn("_json", F.from_json(wrapped, f"doc struct<{DOCUMENT_SCHEMA}>, end int, _corrupt_record string", _OPTIONS))
+    parsed = parsed.select("*", F.col("_json.doc").alias("doc"), (F.col("_json._corrupt_record").isNotNull() | F.col("_json.end").isNull()).alias("_corrupt")).drop("_json")
+    corrupt = F.col("_corrupt")
+    invalid = F.col("body").isNull() | (corrupt & F.try_variant_get(F.try_parse_json(wrapped), "$.end", "int").isNull())
     has_features = F.col("doc.features").isNotNull()
     has_geometry_key = F.col("doc.geometry").isNotNull()
     status = (
@@ -49,7 +55,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         .when(corrupt | ~(has_features | has_geometry_key), F.lit(NO_GEOMETRY))
         .otherwise(F.lit(OK))
     )
-    return parsed.withColumn("status", status)
+    return parsed.withColumn("status", status).drop("_corrupt")
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:

@@ -66,3 +66,12 @@ def test_collections_nest_to_any_depth(spark):
     }
     rows = spark.createDataFrame([(g,) for g in cases], "g string").withColumn("w", geojson.geometry_wkt(F.parse_json("g")))
     assert {r["g"]: r["w"] for r in rows.collect()} == cases
+
+
+def test_invalid_json_is_rejected(spark):
+    # Deliberately faulty documents, made up for the test.
+    good = '{"type":"Feature","geometry":{"type":"Point","coordinates":[3,4]},"properties":{"k":1}}'
+    bodies = {good: "ok", f" {good}\n": "ok", good + " rest": "invalid_json", good + "}": "invalid_json", good + good: "invalid_json",
+              good.replace('"', "'"): "invalid_json", good.replace(":1}", ":NaN}"): "invalid_json", "": "invalid_json", "null": "no_geometry", "7": "no_geometry"}
+    docs = spark.createDataFrame([(b, b) for b in bodies], "path string, body string").withColumn("modified_at", F.current_timestamp())
+    assert {r["path"]: r["status"] for r in geojson.parse_documents(docs).collect()} == bodies
