@@ -42,8 +42,8 @@ def decode_wkb(df: DataFrame, b: B.Blob, off: Column) -> DataFrame:
     """Add `_wkb_type` and `_wkb_coords` for WKB starting at byte `off`.
 
     Row-level facts (byte order, type code, dimensions, counts) are computed
-    as columns first, so the per-vertex lambdas only read columns. Counts
-    are capped by the bytes left in the blob.
+    as columns first, so the per-vertex lambdas only read columns. A blob
+    that ends before its last vertex has null coordinates.
     """
     d = df.withColumn("_wo", off.cast("bigint"))
     wo = F.col("_wo")
@@ -84,23 +84,38 @@ def _wkb_coords(b: B.Blob) -> Column:
     line = F.array(F.array(_points(b, body + 4, B.bounded(F.col("_cnt"), b.n - body - 4, stride), le, stride, z)))
 
     ring_state = F.struct(
-        (body + 4).cast("bigint").alias("at"), F.array().cast("array<struct<s:bigint,c:bigint>>").alias("rings")
+        (body + 4).cast("bigint").alias("at"), F.array().cast("array<struct<s:bigint,c:bigint,whole:boolean>>").alias("rings")
     )
 
     def next_ring(acc: Column, _i: Column) -> Column:
-        return B.let(
-            B.bounded(b.u32(acc["at"], le), b.n - acc["at"] - 4, stride),
-            lambda c: F.struct(
-                (acc["at"] + 4 + c * stride).alias("at"),
-                F.concat(acc["rings"], F.array(F.struct((acc["at"] + 4).alias("s"), c.alias("c")))).alias("rings"),
-            ),
-        )
+        def add(stored: Column) -> Column:
+            return B.let(
+                B.bounded(stored, b.n - acc["at"] - 4, stride),
+                lambda c: F.struct(
+                    (acc["at"] + 4 + c * stride).alias("at"),
+                    F.concat(
+                        acc["rings"],
+                        F.array(F.struct((acc["at"] + 4).alias("s"), c.alias("c"), F.coalesce(stored == c, F.lit(False)).alias("whole"))),
+                    ).alias("rings"),
+                ),
+            )
+
+        return B.let(b.u32(acc["at"], le), add)
 
     rings = F.aggregate(B.seq(B.bounded(F.col("_cnt"), b.n - body - 4, F.lit(4))), ring_state, next_ring)["rings"]
-    polygon = F.array(F.transform(rings, lambda r: _points(b, r["s"], r["c"], le, stride, z)))
+    polygon = B.let(
+        rings,
+        lambda found: F.when(
+            (F.size(found) == F.col("_cnt")) & F.forall(found, lambda r: r["whole"]),
+            F.array(F.transform(found, lambda r: _points(b, r["s"], r["c"], le, stride, z))),
+        ),
+    )
     t = F.col("_wkb_type")
-    coords = F.when(t == "Point", point).when(t == "LineString", line).when(t == "Polygon", polygon)
-    return coords
+    return (
+        F.when((t == "Point") & (body + stride <= b.n), point)
+        .when((t == "LineString") & (body + 4 + F.col("_cnt") * stride <= b.n), line)
+        .when(t == "Polygon", polygon)
+    )
 
 
 def decode_blobs(rows: DataFrame) -> DataFrame:
@@ -108,7 +123,8 @@ def decode_blobs(rows: DataFrame) -> DataFrame:
     wkt and geojson to layer rows.
 
     status is the first failing check: 'null_blob', 'short' (under 8
-    bytes), 'bad_magic' (not 'GP'), 'empty' (flag bit 4), else 'ok'.
+    bytes), 'bad_magic' (not 'GP'), 'empty' (flag bit 4), else 'ok'. An 'ok'
+    blob whose geometry is cut short has no geometry.
     """
     geom = F.col("geom")
     hexed = B.with_hex(rows, "geom", "_gp")
@@ -139,7 +155,7 @@ def decode_blobs(rows: DataFrame) -> DataFrame:
     out = decode_wkb(out, b, F.when(ok, F.col("wkb_offset")))
     out = out.select(
         "*",
-        F.when(ok, F.col("_wkb_type")).alias("gtype"),
+        F.when(ok & F.col("_wkb_coords").isNotNull(), F.col("_wkb_type")).alias("gtype"),
         F.when(ok, F.col("_wkb_coords")).alias("coords"),
     ).drop("_wkb_type", "_wkb_coords", "_gp_h", "_gp_r", "_gp_n")
     return out.select(

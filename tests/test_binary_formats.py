@@ -69,6 +69,16 @@ def test_gpkg_decode(spark):
     assert sorted(gj) == [5, 6, 7, 8, 9]
 
 
+def test_cut_gpkg_blobs_have_no_geometry(spark):
+    # Blobs cut short for the test, at every length after the header.
+    ring = [(0, 0), (4, 0), (4, 4), (0, 0)]
+    whole = [_gpkg(_wkb_point(1, 2)), _gpkg(_wkb_line(ring)), _gpkg(_wkb_polygon([ring, [(1, 1), (2, 1), (1, 2), (1, 1)]]))]
+    rows = [(i, n, blob[:n]) for i, blob in enumerate(whole) for n in range(8, len(blob) + 1)]
+    df = spark.createDataFrame(rows, "i int, n int, geom binary")
+    got = {(r["i"], r["n"]) for r in geopackage.decode_blobs(df).where("wkt is not null").collect()}
+    assert got == {(i, len(blob)) for i, blob in enumerate(whole)}
+
+
 def _shp(records):
     """A polygon .shp and .shx; each record is None (null shape) or a list of rings."""
     body, index, offset = b"", b"", 50
