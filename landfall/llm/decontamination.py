@@ -1,11 +1,11 @@
 """Benchmark items that leaked into documents, copied or edited.
 
-The three-word sequences of the items are counted over all documents, and
-the rarest of every few neighbours in an item become its seeds: spread over
-the item, so that an edited copy keeps some, and rare, so that common
-phrases start no comparison. Where a document holds a seed, the words
-around it are aligned with the item by Smith-Waterman, and the score tells
-a copy from chance.
+Every three-word sequence of an item is a seed, because nobody knows which
+ones an edit leaves intact. Where a document holds a seed, also with one word
+added before its last, the words around it are compared with the item. Common
+phrases end there: a stretch with too few of the item's words cannot reach the
+limit. The others are aligned with the item by Smith-Waterman, and the score
+tells a copy from chance.
 
 The items travel to the documents in blocks of bounded size; the documents
 never move.
@@ -21,16 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.words import text_blocks, text_buffer, window_hashes, words_of
+from landfall.llm.words import Words, text_blocks, text_buffer, window_hashes, words_of
 
 SEED_WORDS = 3
-#: One seed is taken from so many neighbouring word sequences.
-SEED_EVERY = 4
 #: A match counts 1, a changed, added or missing word -1; a leak reaches this share of the item's words.
 LEAK_SCORE = 0.5
 #: Characters of item texts that travel at once.
 BLOCK_CHARACTERS = 32_000_000
 _CELLS = 1 << 21
+#: Bits that tell which words an item can hold.
+_SIGN_BITS = 512
 
 
 @dataclass
@@ -54,20 +54,14 @@ class Grams:
         return at[same], which[same]
 
 
-def _within_texts(at: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which of the sequences that start at these words end in the same text."""
-    return at + SEED_WORDS <= first[np.searchsorted(first, at, side="right")]
-
-
-def _counted(batches: Iterable[pa.RecordBatch], grams) -> Iterator[pa.RecordBatch]:
-    grams = grams.value
-    total = np.zeros(len(grams.sorted), np.int64)
-    for block in text_blocks(batches, "text"):
-        words = words_of(block.column("text"), lower=False)
-        at, which = grams.find(window_hashes(words.hash, SEED_WORDS))
-        total += np.bincount(which[_within_texts(at, words.first)], minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+def _pieces(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut a sequence so that the sizes in each piece add up to `most` at most; a larger entry is a piece of its own."""
+    ends = np.cumsum(sizes)
+    lo = 0
+    while lo < len(ends):
+        hi = max(lo + 1, int(np.searchsorted(ends, most + (ends[lo - 1] if lo else 0), side="right")))
+        yield slice(lo, hi)
+        lo = hi
 
 
 def alignment_scores(windows: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,53 +86,84 @@ def alignment_scores(windows: list[np.ndarray], items: list[np.ndarray]) -> tupl
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, their seeds, and for each seed the items and places that hold it."""
+    """Benchmark items as word hashes, with their lengths, least scores and word bits; their seeds, and for each seed the items and places that hold it."""
 
     ids: list
     words: list[np.ndarray]
+    length: np.ndarray
+    least: np.ndarray
+    signs: np.ndarray
     seeds: Grams
     item: np.ndarray
     place: np.ndarray
     first: np.ndarray
 
 
-def _seeded(ids: list, words: list[np.ndarray], grams: list[np.ndarray], counts: np.ndarray, known: Grams) -> Items:
-    chosen, item, place = [], [], []
-    for i, own in enumerate(grams):
-        often = counts[np.searchsorted(known.sorted, own)]
-        for lo in range(0, len(own), SEED_EVERY):
-            k = lo + int(often[lo : lo + SEED_EVERY].argmin())
-            chosen.append(own[k])
-            item.append(i)
-            place.append(k)
-    chosen = np.array(chosen, np.uint64)
-    order = np.argsort(chosen, kind="stable")
-    seeds = Grams.of(chosen)
-    return Items(ids, words, seeds, np.array(item)[order], np.array(place)[order], np.searchsorted(chosen[order], seeds.sorted).tolist() + [len(chosen)])
-
-
-def _candidates(words, items: Items) -> Iterator[tuple[int, int, int, int]]:
-    """(text, item, from word, to word) for each stretch of a text around seeds of an item that lie in the item's order."""
-    at, which = items.seeds.find(window_hashes(words.hash, SEED_WORDS))
-    inside = _within_texts(at, words.first)
-    at, which = at[inside], which[inside]
-    first = np.array(items.first)
-    n = first[which + 1] - first[which]
-    entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[which], n)
-    at = np.repeat(at, n)
-    text, item, begin = np.searchsorted(words.first, at, side="right") - 1, items.item[entry], at - items.place[entry]
-    order = np.lexsort((begin, item, text))
-    text, item, begin = text[order], item[order], begin[order]
-    slack = np.array([len(w) // 2 for w in items.words])[item]
-    new = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(begin) > slack[1:])][: len(text)]
-    starts = np.flatnonzero(new)
-    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(text)], strict=True) if len(text) else ():
-        i, k = int(text[a]), int(item[a])
-        lo, hi = begin[a] - slack[a], begin[b - 1] + len(items.words[k]) + slack[a]
-        yield i, k, max(int(lo), int(words.first[i])), min(int(hi), int(words.first[i + 1]))
-
-
-def _leaks(batches: Iterable[pa.RecordBatch], shared, least: float) -> Iterator[pa.RecordBatch]:
+def _seeded(ids: list, words: list[np.ndarray], least: float) -> Items:
+    length = np.array([len(w) for w in words])
+    n = length - SEED_WORDS + 1
+    grams = np.concatenate([window_hashes(w, SEED_WORDS) for w in words])
+    order = np.argsort(grams, kind="stable")
+    seeds = Grams.of(grams)
+    item, place = np.repeat(np.arange(len(n)), n), np.arange(len(grams)) - np.repeat(np.cumsum(n) - n, n)
+    signs = np.zeros((len(words), _SIGN_BITS // 8), np.uint8)
+    byte, bit = _sign(np.concatenate(words))
+    np.bitwise_or.at(signs, (np.repeat(np.arange(len(length)), length), byte), np.uint8(1) << bit)
+    first = np.append(np.searchsorted(grams[order], seeds.sorted), len(grams))
+    return Items(ids, words, length, np.ceil(least * length).astype(np.int64), signs, seeds, item[order], place[order], first)
+
+
+def _sign(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    low = (hashes % np.uint64(_SIGN_BITS)).astype(np.int64)
+    return low >> 3, (low & 7).astype(np.uint8)
+
+
+def _possible(words: Words, items: Items, item: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Which stretches hold, within the length of a copy, as many of their item's words as its least score.
+
+    The bits may take a foreign word for one of the item's but never miss one, so no copy is lost.
+    """
+    width = hi - lo
+    first = np.cumsum(width) - width
+    at = np.arange(width.sum())
+    byte, bit = _sign(words.hash[at + np.repeat(lo - first, width)])
+    total = np.r_[0, np.cumsum(items.signs[np.repeat(item, width), byte] >> bit & 1, dtype=np.int64)]
+    # A copy has at most as many added words as its score may fall short of the item's length.
+    longest = 2 * items.length[item] - items.least[item]
+    end = np.minimum(at + np.repeat(longest, width), np.repeat(first + width, width))
+    return np.maximum.reduceat(total[end] - total[at], first) >= items.least[item]
+
+
+def _candidates(words: Words, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, from word, to word) for each stretch of a text around seeds of an item that can hold a copy of it."""
+    found = []
+    for added in (0, 1):
+        at, which = items.seeds.find(window_hashes(words.hash, SEED_WORDS, added))
+        inside = at + SEED_WORDS + added <= words.first[np.searchsorted(words.first, at, side="right")]
+        found.append((at[inside], which[inside]))
+    every, seed = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(every, kind="stable")
+    every, seed = every[order], seed[order]
+    for piece in _pieces(items.first[seed + 1] - items.first[seed], _CELLS):
+        at, which = every[piece], seed[piece]
+        n = items.first[which + 1] - items.first[which]
+        entry = np.arange(n.sum()) + np.repeat(items.first[which] - np.cumsum(n) + n, n)
+        at = np.repeat(at, n)
+        text, item, begin = np.searchsorted(words.first, at, side="right") - 1, items.item[entry], at - items.place[entry]
+        order = np.lexsort((begin, item, text))
+        text, item, begin = text[order], item[order], begin[order]
+        slack = (items.length - items.least)[item]
+        starts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(begin) > slack[1:])])
+        last = np.append(starts[1:], len(text)) - 1
+        text, item, slack = text[starts], item[starts], slack[starts]
+        lo = np.maximum(begin[starts] - slack, words.first[text])
+        hi = np.minimum(begin[last] + items.length[item] + slack, words.first[text + 1])
+        for some in _pieces(hi - lo, _CELLS):
+            keep = np.flatnonzero(_possible(words, items, item[some], lo[some], hi[some])) + some.start
+            yield from zip(text[keep].tolist(), item[keep].tolist(), lo[keep].tolist(), hi[keep].tolist(), strict=True)
+
+
+def _leaks(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     items: Items = shared.value
     for block in text_blocks(batches, "text"):
         texts = block.column("text")
@@ -152,7 +177,7 @@ def _leaks(batches: Iterable[pa.RecordBatch], shared, least: float) -> Iterator[
             some, found = found[-share:], found[:-share]
             scores, ends = alignment_scores([words.hash[a:b] for _, _, a, b in some], [items.words[k] for _, k, _, _ in some])
             for (i, k, a, _), score, end in zip(some, scores.tolist(), ends.tolist(), strict=True):
-                if score >= least * len(items.words[k]) and score > rows.get((i, k), (0,))[0]:
+                if score >= items.least[k] and score > rows.get((i, k), (0,))[0]:
                     # The same alignment backwards from its end finds where it begins.
                     _, back = alignment_scores([words.hash[a : a + end + 1][::-1]], [items.words[k][::-1]])
                     rows[i, k] = score, a + end - int(back[0]), a + end
@@ -198,14 +223,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_S
         use = [i for i, w in enumerate(own) if len(w) >= SEED_WORDS]
         if not use:
             continue
-        grams = [window_hashes(own[i], SEED_WORDS) for i in use]
-        known = Grams.of(np.concatenate(grams))
-        shared = spark.sparkContext.broadcast(known)
-        counts = np.zeros(len(known.sorted), np.int64)
-        for gram, n in docs.select("text").mapInArrow(lambda batches, g=shared: _counted(batches, g), "gram long, n long").groupBy("gram").sum("n").collect():
-            counts[gram] = n
-        items = spark.sparkContext.broadcast(_seeded([block[i].item_id for i in use], [own[i] for i in use], grams, counts, known))
-        result = result.union(docs.mapInArrow(lambda batches, i=items: _leaks(batches, i, least), result.schema))
+        items = spark.sparkContext.broadcast(_seeded([block[i].item_id for i in use], [own[i] for i in use], least))
+        result = result.union(docs.mapInArrow(lambda batches, i=items: _leaks(batches, i), result.schema))
     return result
 
 

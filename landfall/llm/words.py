@@ -108,12 +108,13 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return out
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """For each position the hash of the `size` words from there on; the last size - 1 positions are left out."""
-    n = max(0, len(hashes) - size + 1)
+def window_hashes(hashes: np.ndarray, size: int, added: int = 0) -> np.ndarray:
+    """For each position the hash of the `size` words from there on, without `added` words before the last; positions too near the end are left out."""
+    n = max(0, len(hashes) - size - added + 1)
     total = np.zeros(n, np.uint64)
     for j in range(size):
-        total = total * np.uint64(_BASE) + hashes[j : j + n]
+        k = j + added if j == size - 1 else j
+        total = total * np.uint64(_BASE) + hashes[k : k + n]
     return mix(total)
 
 
