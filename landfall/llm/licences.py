@@ -43,7 +43,7 @@ NOTICES = (
 MARKERS = ("licen", "under", "permi")
 #: Pattern and replacement, in this order, on lower-cased text; each keeps the lines apart.
 EQUIVALENT = (
-    (r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©|all rights reserved)(?=[^\n]*(\d{4}|<|©|\(c\)|reserved))[^\n]*$", ""),
+    (r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©|all rights reserved)(?=[^\n]*(\d{4}|[<\[{]|©|\(c\)|reserved))[^\n]*$", ""),
     (r"\blicence", "license"),
     (r"\bsub-?licen[sc]", "sublicens"),
     (r"\bnon-?infringement", "noninfringement"),
@@ -68,12 +68,16 @@ def _whole(normal: Column) -> Column:
     return F.btrim(F.regexp_replace(normal, r"\s+", " "))
 
 
+def _editions(text: str) -> set[str]:
+    """A text is as well known without its title, and without the advice on its use that follows the terms."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    return {part for whole in (text, terms + end, terms) for part in (whole, whole.split("\n\n", 1)[1])}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """(digest, licence, form) of the known texts and notices: some hundred rows."""
     folder = files(__package__) / "licences"
-    texts = [(f.name.removesuffix(".txt"), "text", f.read_text()) for f in folder.iterdir() if f.name.endswith(".txt")]
-    # A text is as well known without its title.
-    texts += [(name, form, text.split("\n\n", 1)[1]) for name, form, text in texts]
+    texts = [(f.name.removesuffix(".txt"), "text", text) for f in folder.iterdir() if f.name.endswith(".txt") for text in _editions(f.read_text(encoding="utf-8"))]
     notices = [(name, "notice", notice.format(alias)) for name, aliases in NAMES.items() for alias in aliases for notice in NOTICES]
     known = spark.createDataFrame(texts + notices, "licence string, form string, text string")
     return known.select(F.sha2(_whole(normal_form(F.col("text"))), 256).alias("digest"), "licence", "form").groupBy("digest").agg(F.min("licence").alias("licence"), F.min("form").alias("form"))
