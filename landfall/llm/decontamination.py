@@ -13,6 +13,7 @@ never move.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from landfall.llm.words import Words, text_blocks, text_buffer, window_hashes, w
 SEED_WORDS = 3
 #: A match counts 1, a changed, added or missing word -1; a leak reaches this share of the item's words.
 LEAK_SCORE = 0.5
+#: A leak scores at least so much, or repeats the whole item if that is shorter: fewer words in a row are a common phrase.
+LEAK_WORDS = 8
 #: Characters of item texts that travel at once.
 BLOCK_CHARACTERS = 32_000_000
 _CELLS = 1 << 21
@@ -110,7 +113,7 @@ def _seeded(ids: list, words: list[np.ndarray], least: float) -> Items:
     byte, bit = _sign(np.concatenate(words))
     np.bitwise_or.at(signs, (np.repeat(np.arange(len(length)), length), byte), np.uint8(1) << bit)
     first = np.append(np.searchsorted(grams[order], seeds.sorted), len(grams))
-    return Items(ids, words, length, np.ceil(least * length).astype(np.int64), signs, seeds, item[order], place[order], first)
+    return Items(ids, words, length, np.maximum(np.ceil(least * length).astype(np.int64), np.minimum(length, LEAK_WORDS)), signs, seeds, item[order], place[order], first)
 
 
 def _sign(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,9 +207,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_S
     `docs` has doc_id (long) and text, `benchmark` item_id (long) and text;
     further columns are not read. score is the alignment's score as a share
     of the item's words, 1.0 for an exact copy; start and end are the
-    characters of the best copy. Case does not count. Null and empty texts
-    leak nothing, nor do items under three words. Repeated documents and
-    items are compared one by one.
+    characters of the best copy. Case does not count. Items of up to eight
+    words leak only as a whole. Null and empty texts leak nothing. Items
+    under three words are in too many clean texts to tell a leak; they are
+    not searched, and a warning names them. Repeated documents and items are
+    compared one by one.
     """
     spark = docs.sparkSession
     # The one letter whose lower case has two characters would shift the places.
@@ -221,6 +226,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_S
         words = words_of(pa.array([r.text for r in block], pa.string()), lower=False)
         own = [words.hash[a:z] for a, z in zip(words.first[:-1], words.first[1:], strict=True)]
         use = [i for i, w in enumerate(own) if len(w) >= SEED_WORDS]
+        if len(use) < len(own):
+            short = [block[i].item_id for i, w in enumerate(own) if len(w) < SEED_WORDS]
+            warnings.warn(f"{len(short)} benchmark items under {SEED_WORDS} words are not searched: {short}", stacklevel=2)
         if not use:
             continue
         items = spark.sparkContext.broadcast(_seeded([block[i].item_id for i in use], [own[i] for i in use], least))
