@@ -25,9 +25,12 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
+#: Letters only, as in random keys but also in names like `getDocumentBuilder`; the changes of case tell them apart.
+MIXED_CASE = "[A-Za-z_=/+-]+"
 #: Character classes, most special first: pattern of the whole string and least entropy in bits of its best window.
 CLASSES = (
-    ("[0-9]+|[A-Za-z_=/+-]+", 99.0),
+    ("[0-9]+|[a-z_=/+-]+|[A-Z_=/+-]+", 99.0),
+    (MIXED_CASE, 3.6),
     ("[0-9a-f-]+|[0-9A-F-]+", 3.2),
     ("[0-9a-z_-]+|[0-9A-Z_-]+", 3.6),
     (".*", 3.8),
@@ -72,11 +75,17 @@ def best_window_entropy(string: str, window: int = WINDOW) -> str:
         s -> log2(least({window}, size(c))) - s.least / least({window}, size(c))))[0]"""
 
 
+def _random_case(string: str) -> str:
+    """SQL: whether the case changes at a quarter of a string's characters or more, and no more than half of them are in lower-case runs as words have."""
+    changes = f"size(regexp_extract_all({string}, '(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]', 0))"
+    return f"(4 * {changes} >= char_length({string}) - 1 and 2 * char_length(regexp_replace({string}, '[a-z]{{3,}}', '')) >= char_length({string}))"
+
+
 def _suspicious(allowed: Iterable[str]) -> str:
     """SQL: whether string x is random enough for its character class and not on the allow list."""
     limit = "case " + " ".join(f"when x rlike {_text(f'^({p})$')} then {least}D" for p, least in CLASSES) + " end"
     allow = "".join(f" and not x rlike {_text(f'^({p})$')}" for p in allowed)
-    return f"({limit} < 99D{allow} and {best_window_entropy('x')} >= {limit})"
+    return f"({limit} < 99D{allow} and (not x rlike {_text(f'^({MIXED_CASE})$')} or {_random_case('x')}) and {best_window_entropy('x')} >= {limit})"
 
 
 def secret_spans(text: Column, docs: DataFrame, allowed: Iterable[str] = ALLOWED) -> DataFrame:
