@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.session import run_folder
+
 ROLES = ("", "system", "user", "assistant")
 #: What may follow the start, a system, a user and an assistant message.
 NEXT = ((1, 2), (2,), (3,), (2,))
@@ -141,6 +143,23 @@ def _repaired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _batches(rows(), pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("given_role", pa.string()), ("role", pa.string()), ("merged", pa.bool_()), ("inserted_role", pa.string()), ("rendered", pa.string())]))
 
 
+def _placed(conversations: DataFrame, stretch_turns: int) -> DataFrame:
+    """conv_id, stretch, turn, role, text and place: the rows numbered in their order, with gaps, and cut into stretches by that number.
+
+    Turn numbers may be missing or repeated, and any number of rows may lack
+    a conv_id, so only a count of rows bounds a stretch. The numbers are
+    written out, because another evaluation could cut elsewhere.
+    """
+    spark = conversations.sparkSession
+    turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
+    order = ["conv_id", F.col("turn").asc_nulls_last(), F.lower(F.trim("role")).asc_nulls_last(), "role"]
+    # The beginning of the text is enough to deal out the rows and keeps the sampled keys small.
+    turns = turns.repartitionByRange(*order, F.substring("text", 1, 50)).sortWithinPartitions(*order, "text")
+    folder = run_folder(spark, "chat")
+    turns.withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{folder}/turns")
+    return spark.read.parquet(f"{folder}/turns").select("conv_id", F.floor(F.col("place") / stretch_turns).alias("stretch"), "turn", "role", "text", "place")
+
+
 def formatted_turns(conversations: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
     """Each row of `conversations` (conv_id, turn, role, text) with its repaired role and its piece of the rendered chat.
 
@@ -152,18 +171,14 @@ def formatted_turns(conversations: DataFrame, stretch_turns: int = STRETCH_TURNS
     text counts as empty, and rows without a conv_id form one conversation.
     Further columns are not read.
     """
-    turn = F.col("turn").cast("long")
-    turns = conversations.select(
-        F.col("conv_id").cast("long"), F.coalesce(F.floor(turn / stretch_turns), F.lit(2**62)).alias("stretch"),
-        turn.alias("turn"), F.col("role").cast("string"), F.col("text").cast("string"),
-    )
-    order = ["conv_id", "stretch", F.col("turn").asc_nulls_last(), F.lower(F.trim("role")).asc_nulls_last(), "role"]
-    sorted_roles = turns.select("conv_id", "stretch", "turn", "role").repartition("conv_id", "stretch").sortWithinPartitions(*order)
+    turns = _placed(conversations, stretch_turns)
+    order = ["conv_id", "stretch", "place"]
+    sorted_roles = turns.select("conv_id", "stretch", "turn", "role", "place").repartition("conv_id", "stretch").sortWithinPartitions(*order).drop("place")
     tables = sorted_roles.mapInArrow(_tables, "conv_id long, stretch long, costs array<long>")
     borders = tables.repartition("conv_id").sortWithinPartitions("conv_id", "stretch").mapInArrow(_borders, "conv_id long, stretch long, before int, after int, is_last boolean")
     borders = borders.select(F.col("conv_id").alias("c"), F.col("stretch").alias("s"), "before", "after", "is_last")
     joined = turns.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("stretch") == F.col("s"))).drop("c", "s")
-    joined = joined.repartition("conv_id", "stretch").sortWithinPartitions(*order, "text")
+    joined = joined.repartition("conv_id", "stretch").sortWithinPartitions(*order).drop("place")
     return joined.mapInArrow(_repaired, "conv_id long, turn long, given_role string, role string, merged boolean, inserted_role string, rendered string")
 
 
