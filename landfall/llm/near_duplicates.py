@@ -173,14 +173,23 @@ def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
     links = links.union(table(_confirmed(_candidates(left.join(centres, "bucket")), sets), "links-1"))
 
     left = table(_unsettled(left, links), "left-2")
-    sizes = left.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.ceil(F.sum("count") / PART_MEMBERS).alias("parts"))
-    left = left.join(sizes, "bucket")
+    left = left.join(_largest_components(left), "bucket")
     # Large buckets are dealt out in parts, and the members outside the largest component visit each part.
     visitors = left.where("component <> largest").select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct(*_COMPARED).alias("c"))
     met = left.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).join(visitors, ["bucket", "part"]).where((F.col("component") == F.col("largest")) | (F.col("id") < F.col("c.id")))
     return links.union(table(_confirmed(_candidates(met), sets), "links-2"))
 
 
+def _largest_components(members: DataFrame) -> DataFrame:
+    """For each bucket its largest component and its number of parts.
+
+    Of equally large components the highest is taken, so that every
+    evaluation names the same one.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    return sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.ceil(F.sum("count") / PART_MEMBERS).alias("parts"))
+
+
 def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, with their component so far."""
     labels = connected_components(links).withColumnRenamed("node", "id")
