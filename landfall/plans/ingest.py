@@ -107,15 +107,12 @@ def readers_per_spec(files: DataFrame) -> dict[int, set[str]]:
     return out
 
 
-def _empty_rejected(land: Landing) -> DataFrame:
-    return land.spark.createDataFrame([], "path string, format string, reason string")
-
-
 def read_files(land: Landing, files: DataFrame, readers: set[str] | None = None) -> Ingested:
     """Route each file by suffix to its reader (see module docstring)."""
     readers = readers_present(files) if readers is None else readers
+    land = land.opened(files)
     frames: dict[str, DataFrame] = {}
-    rejected = [_empty_rejected(land)]
+    rejected = [land.undecoded()]
     if "geojson" in readers:
         _geojson(land, files, frames, rejected)
     if "gpx" in readers:

@@ -48,6 +48,15 @@ class Landing:
             df = df.withColumn("_row", F.monotonically_increasing_id())
         return spread(df) if name in CONTENT_TABLES else df
 
+    def opened(self, files: DataFrame) -> Landing:
+        """The landing zone with the contents of the given files at hand;
+        here they are tables already."""
+        return self
+
+    def undecoded(self) -> DataFrame:
+        """Files that opening them showed to be broken: path, format, reason."""
+        return self.spark.createDataFrame([], "path string, format string, reason string")
+
     @cached_property
     def specs(self) -> list[TableSpec]:
         return specs_from_frame(self.table("table_specs"))

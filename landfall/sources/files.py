@@ -10,6 +10,7 @@ only shuffle is the de-duplication of repeated listing rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,18 @@ def read_binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return df.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
 
+def open_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The contents of listed files: path (as `list_files` names it),
+    modified_at, content. The names go through the driver, as they do in
+    Spark's own file index; contents do not."""
+    paths = [r["path"] for r in files.select("path").distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], "path string, modified_at timestamp, content binary")
+    # Names may hold characters that a glob would read as patterns.
+    literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", f"file:{p}" if p.startswith("/") else p) for p in paths]
+    return read_binary_files(spark, literal).withColumn("path", F.regexp_replace("path", r"^file:(?!//)", ""))
+
+
 def distinct_listing(listing: DataFrame) -> DataFrame:
     """One row per path. Repeated listing rows of a path are copies of the
     same file, so any one of them stands for it."""
