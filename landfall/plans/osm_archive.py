@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.areas import relation_areas
 from landfall.plans.file_landing import FileLanding, OsmElements
 from landfall.plans.sync import sync_table
 from landfall.session import run_folder
@@ -32,6 +33,12 @@ def osm_pbf_scan(spark: SparkSession, root: str) -> DataFrame:
     return _scan(OsmElements(None, table(spark, root, "pbf_files")), "osm-pbf")
 
 
+def osm_relation_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Polygons of the boundary and multipolygon relations in OSM XML and PBF files."""
+    found = OsmElements(table(spark, root, "osm_xml_docs"), table(spark, root, "pbf_files"))
+    return relation_areas(found.nodes, found.ways, found.relations)
+
+
 def sync_osm_archive(spark: SparkSession, root: str) -> DataFrame:
     """Load OSM XML and PBF files into one table, set broken ones aside and save bookmarks of the others."""
     docs, files = table(spark, root, "osm_xml_docs"), table(spark, root, "pbf_files")

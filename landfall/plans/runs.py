@@ -1,12 +1,11 @@
-"""Multi-step sync runs: all tables at once, full refresh with version
-activation, restart after an interrupted run, and key merges."""
+"""Multi-step sync runs: all tables at once, restart after an interrupted
+run, and key merges."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import storage
 from landfall.operators.merge import KeyedTable
 from landfall.plans.ingest import read_files, readers_per_spec
 from landfall.plans.jobs import PLACES_COLUMNS, empty_bookmarks, places_from_empty_state, run_sync
@@ -79,37 +78,6 @@ def bookmark_advance(spark: SparkSession, root: str) -> DataFrame:
     return state.select("table_name", "file_name", "bookmark")
 
 
-# ------------------------------------------------------------ full refresh
-
-
-def full_refresh(land: Landing, table: str, out_root: str) -> DataFrame:
-    """Reload every matched file of a table as a new load version, activate
-    it and retire older versions; bookmarks reset to the loaded files."""
-    spark = land.spark
-    base = f"{out_root}/tables/{table}"
-    versions = [int(n.split("=", 1)[1]) for n in storage.list_children(spark, base, True) if n.startswith("version=")]
-    active = max(versions) if versions else 0
-    new = active + 1
-    run = sync_table(
-        land,
-        land.spec(table),
-        out_root,
-        full_refresh=True,
-        extra_columns=[F.lit(new).cast("bigint").alias("version")],
-        table_path=f"{base}/version={new}",
-    )
-    # Activation: readers take the highest committed version; older
-    # version folders are retired by no longer being read.
-    return spark.read.parquet(f"{base}/version={new}").withColumn("version", F.lit(new).cast("bigint"))
-
-
-@requires_table("places", f"version bigint, {PLACES_SCHEMA}")
-def full_refresh_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh of 'places': every matched file reloaded as version v+1."""
-    rows = full_refresh(Landing(spark, root), "places", run_folder(spark, "refresh-places"))
-    return rows.select("version", *PLACES_COLUMNS)
-
-
 # ------------------------------------------------------------ restart
 
 

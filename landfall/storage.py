@@ -1,7 +1,7 @@
 """Small file-system helpers over Hadoop's FileSystem (any scheme Spark reads).
 
 Used for metadata only: listing the files a write produced and the state
-versions present. Data never passes through here.
+versions present, and small records of them. Data never passes through here.
 """
 
 from __future__ import annotations
@@ -41,3 +41,23 @@ def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
         if not (name.startswith("_") or name.startswith(".")):
             out.append(f.toString())
     return sorted(out)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, such as a record of which data is in force."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file; fails if the path exists."""
+    p, fs = _fs(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from landfall.operators.merge import KeyedTable, newest_by_key
-from landfall.plans import jobs, runs
+from landfall.plans import jobs, refresh, runs
 from landfall.plans.landing import Landing
 from landfall.plans.sync import sync_table
 
@@ -34,7 +34,7 @@ def test_restart_equals_one_run(spark, sf001):
 
 
 def test_full_refresh_equals_first_run(spark, sf001):
-    refreshed = runs.full_refresh_sync(spark, sf001)
+    refreshed = refresh.full_refresh_sync(spark, sf001)
     assert {r["version"] for r in refreshed.select("version").distinct().collect()} == {1}
     assert _rows(refreshed) == _rows(jobs.places_from_empty_state(spark, sf001).rows)
 
