@@ -4,8 +4,7 @@ A rule rejects a document by a condition over a few features of its text.
 How long each rule takes and how much it rejects is measured on a small
 sample; the cascade then asks the rule with the most rejections per second
 first, and a document that fails one rule is not measured for the next. The
-order changes only the cost and the rule named for a document that fails
-several, never which documents pass.
+order changes only the cost, never which documents pass.
 """
 
 from __future__ import annotations
@@ -69,18 +68,23 @@ def with_features(docs: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def cascade_order(docs: DataFrame, rules: Iterable[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejected documents per second, measured on the first sample_rows documents."""
-    sample = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).limit(sample_rows).withColumn("words", F.expr(WORDS)).persist()
-    try:
-        sample.count()
-        gain = {}
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.where(rule.rejects.format_map({k: f"({v})" for k, v in FEATURES.items()})).count()
-            gain[rule] = rejected / (time.perf_counter() - began)
-        return sorted(gain, key=gain.get, reverse=True)
-    finally:
-        sample.unpersist()
+    """The rules by rejected documents per second, measured on the first sample_rows documents.
+
+    Each rule is asked by a query that ends at a limit, which Spark answers
+    from as few partitions as hold that many rows; only the answers leave the tasks.
+    """
+    rules = list(rules)
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+    def rejected(rule: Rule) -> int:
+        failed = F.expr(f"transform(array({WORDS}), words -> {failed_rule_sql([rule])})[0]").isNotNull()
+        return sum(row[0] for row in texts.select(failed).limit(sample_rows).collect())
+
+    gain = {}
+    for rule in rules[:1] + rules:  # the first rule is asked twice, as its first answer also pays for opening the files
+        began = time.perf_counter()
+        gain[rule] = rejected(rule) / (time.perf_counter() - began)
+    return sorted(rules, key=gain.get, reverse=True)
 
 
 def failed_rule_sql(rules: Iterable[Rule], known: Iterable[str] = ()) -> str:
@@ -99,7 +103,7 @@ def passing_documents(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFra
 
 
 def document_quality(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
-    """Word, symbol and repetition counts of each row of `docs` (doc_id, text), with the rule it fails and whether it is kept.
+    """Word, symbol and repetition counts of each row of `docs` (doc_id, text), and whether it is kept.
 
     n_repeat_words counts the words inside eight-word windows that occur
     twice or more in the text, n_dup_lines the lines with a word that equal
@@ -112,7 +116,7 @@ def document_quality(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFram
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("words", F.expr(WORDS))
     judged = with_features(texts, counts).withColumn("failed_rule", F.expr(failed_rule_sql(order, counts)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("failed_rule").isNull()).alias("kept"), "failed_rule")
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("failed_rule").isNull()).alias("kept"))
 
 
 def quality_report(spark, sf_dir: str) -> DataFrame:
