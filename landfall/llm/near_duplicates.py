@@ -138,15 +138,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linkable = signatures.where("doc_id is not null and n_shingles > 0")
     name = ["n_shingles", "set_a", "set_b"]
     classes = table(linkable.groupBy(name).agg(F.min("doc_id").alias("id")), "classes")
-    members = linkable.join(classes.select(F.col("id").alias("doc_id"), *name), ["doc_id", *name], "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "bits_a", "bits_b", F.explode("buckets").alias("bucket"))
+    members = linkable.join(classes.select(F.col("id").alias("doc_id"), *name), ["doc_id", *name], "left_semi").select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket"))
     company = members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
     members = table(members.join(company, "bucket"), "shared")
     weights = members.groupBy("id").agg(F.sum("company").alias("weight"))
     members = table(members.drop("company").join(weights, "id"), "members")
     texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = table(texts.mapInArrow(_shingles, "id long, n_shingles long, shingles array<long>, parity array<long>"), "sets")
+    bits = linkable.select(F.col("doc_id").alias("id"), "n_shingles", "bits_a", "bits_b")
+    compared = sets.select("id", "n_shingles", "parity").join(bits, ["id", "n_shingles"]).distinct()
 
-    links = _links(members, sets, table)
+    links = _links(members, compared, sets, table)
     found = classes.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
     found = found.select(*name, F.coalesce("component", "id").alias("component_id"))
     return (
@@ -157,9 +159,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
+def _links(members: DataFrame, compared: DataFrame, sets: DataFrame, table) -> DataFrame:
     """Confirmed links (a, b) that connect all documents which links through shared buckets connect.
 
+    `members` (id, bucket, weight) has a row per bucket of a document and is
+    kept narrow; what pairs are compared by joins it for unsettled buckets only.
+
     Members first meet the heaviest centre among all their buckets, then the
     heaviest one of each bucket. Where a bucket still holds several
     components, every member outside its largest one meets all the others.
@@ -168,7 +173,7 @@ def _links(members: DataFrame, sets: DataFrame, table) -> DataFrame:
     pairs = members.join(centres, "bucket").groupBy("id").agg(F.max("centre")["other"].alias("other")).where("other <> id")
     links = table(_confirmed(pairs, sets), "links-0")
 
-    left = table(_unsettled(members.join(sets.select("id", "n_shingles", "parity").distinct(), ["id", "n_shingles"]), links), "left-1")
+    left = table(_unsettled(members, links).join(compared, "id"), "left-1")
     centres = left.groupBy("bucket").agg(F.max(F.struct("weight", *_COMPARED)).alias("c"))
     links = links.union(table(_confirmed(_candidates(left.join(centres, "bucket")), sets), "links-1"))
 
