@@ -31,21 +31,27 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
         self.spark, self.path, self.keys, self.order = spark, path.rstrip("/"), list(keys), list(order)
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> dict[int, str]:
         names = storage.list_children(self.spark, self.path, True)
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("v="))
+        return {int(n.split("=", 1)[1]): f"{self.path}/{n}" for n in names if n.startswith("v=")}
+
+    def versions(self) -> list[int]:
+        """Finished versions, oldest first; a folder without the writer's success mark was left by a stopped run."""
+        return sorted(v for v, folder in self._folders().items() if storage.exists(self.spark, f"{folder}/_SUCCESS"))
 
     def current(self) -> DataFrame | None:
         v = self.versions()
         return self.spark.read.parquet(f"{self.path}/v={v[-1]:06d}") if v else None
 
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """What the table keeps of its current rows and the incoming ones together."""
+        return newest_by_key(rows, self.keys, self.order)
+
     def upsert(self, incoming: DataFrame) -> DataFrame:
         """Merge incoming rows into the current version, write a new version
         and return it."""
         cur = self.current()
-        both = incoming if cur is None else cur.unionByName(incoming.select(*cur.columns))
-        merged = newest_by_key(both, self.keys, self.order)
-        v = self.versions()
-        n = (v[-1] + 1) if v else 1
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v={n:06d}")
-        return self.spark.read.parquet(f"{self.path}/v={n:06d}")
+        both = incoming if cur is None else cur.unionByName(incoming, allowMissingColumns=True)
+        path = f"{self.path}/v={1 + max(self._folders(), default=0):06d}"
+        self.merged(both).write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)

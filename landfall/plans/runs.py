@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.history import HistoryTable
 from landfall.operators.merge import KeyedTable
 from landfall.plans.ingest import read_files, readers_per_spec
 from landfall.plans.jobs import PLACES_COLUMNS, empty_bookmarks, places_from_empty_state, run_sync
@@ -147,6 +148,21 @@ def merge_places_by_key(spark: SparkSession, root: str) -> DataFrame:
     return keyed.upsert(rows)
 
 
+@requires_table(
+    "places",
+    "id bigint, version int, name string, category string, geometry string, valid_from timestamp, valid_to timestamp",
+)
+def places_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each place over all files: its name, category and
+    geometry, and from when until when they held."""
+    run = places_from_empty_state(spark, root)
+    rows = run.rows.where("id is not null").withColumn("source", F.col("metadata.source")).withColumnRenamed("_ordinal", "ordinal")
+    order, values = ["_sdc_last_modified", "source", "ordinal"], ["name", "category", "geometry"]
+    table = HistoryTable(spark, f"{run.table_path}_history", ["id"], order, values)
+    table.upsert(rows.select("id", *order, *values))
+    return table.history()
+
+
 @requires_table("osm", "type string, id string, source string, version int, geometry string, name string")
 def merge_osm_by_type_id(spark: SparkSession, root: str) -> DataFrame:
     """Upsert OSM elements by (type, id), newest copy first by file mtime,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import geometry as G
 from landfall.sources import geopackage, shapefile
+from landfall.sources.wkb import geojson_text
 
 
 def _wkb_point(x, y, little=True):
@@ -79,6 +80,67 @@ def test_cut_gpkg_blobs_have_no_geometry(spark):
     assert got == {(i, len(blob)) for i, blob in enumerate(whole)}
 
 
+def _wkb(g, order, z):
+    """WKB of a GeoJSON geometry; byte orders alternate from member to member."""
+    kinds = ["Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection"]
+    number = kinds.index(g["type"]) + 1
+    head = struct.pack(f"{order}BI", order == "<", number + 1000 * z)
+    other = ">" if order == "<" else "<"
+
+    def line(points):
+        return struct.pack(f"{order}I", len(points)) + b"".join(struct.pack(f"{order}{len(p)}d", *p) for p in points)
+
+    if number == 1:
+        return head + struct.pack(f"{order}{2 + z}d", *(g["coordinates"] or [float("nan")] * (2 + z)))
+    if number == 2:
+        return head + line(g["coordinates"])
+    if number == 3:
+        return head + struct.pack(f"{order}I", len(g["coordinates"])) + b"".join(map(line, g["coordinates"]))
+    members = g["geometries"] if number == 7 else [{"type": g["type"][5:], "coordinates": c} for c in g["coordinates"]]
+    return head + struct.pack(f"{order}I", len(members)) + b"".join(_wkb(m, other, z) for m in members)
+
+
+def test_all_geometry_types_come_back(spark):
+    ring, hole = [[0, 0, 1], [4, 0, 1], [4, 4, 1.5], [0, 0, 1]], [[1, 1, 0], [2, 1, 0], [1, 2, 0], [1, 1, 0]]
+    solid = [
+        {"type": "Point", "coordinates": [1e-7, -2.5, 3]},
+        {"type": "LineString", "coordinates": ring},
+        {"type": "Polygon", "coordinates": [ring, hole]},
+        {"type": "MultiPoint", "coordinates": ring},
+        {"type": "MultiLineString", "coordinates": [ring, hole]},
+        {"type": "MultiPolygon", "coordinates": [[ring, hole], [hole]]},
+    ]
+    flat = [json.loads(json.dumps(g), object_hook=_without_z) for g in solid]
+    nested = {"type": "GeometryCollection", "geometries": []}
+    for g in flat:
+        nested = {"type": "GeometryCollection", "geometries": [g, nested, g]}
+    empty = [{"type": t, "coordinates": []} for t in ("Point", "LineString", "Polygon", "MultiPolygon")]
+    cases = [(g, True) for g in [*solid, {"type": "GeometryCollection", "geometries": solid}]] + [(g, False) for g in [*flat, nested, *empty]]
+    rows = [(json.dumps(g), bytearray(_gpkg(_wkb(g, order, z)))) for g, z in cases for order in "<>"]
+    found = geopackage.decode_blobs(spark.createDataFrame(rows, "source string, geom binary"))
+    for r in found.withColumn("expected", G.geojson_wkt(F.parse_json("source"))).collect():
+        assert json.loads(r["geojson"]) == json.loads(r["source"]) and r["wkt"] == r["expected"]
+
+
+def _without_z(g):
+    def cut(c):
+        return c[:2] if c and not isinstance(c[0], list) else [cut(x) for x in c]
+
+    return {**g, "coordinates": cut(g["coordinates"])}
+
+
+def test_broken_members_give_no_geometry():
+    # Blobs made up for the test: deep nesting, a wrong member type, and every cut of a collection.
+    collection = struct.pack("<BII", 1, 7, 1)
+    point = _wkb_point(1, 2)
+    assert geojson_text(collection * 5000 + point).count("GeometryCollection") == 5000
+    assert geojson_text(struct.pack("<BII", 1, 6, 1) + point) is None
+    assert geojson_text(struct.pack("<BII", 1, 99, 1) + point) is None
+    assert geojson_text(_wkb_point(float("inf"), 2)) is None
+    whole = struct.pack("<BII", 1, 7, 2) + _wkb_line([(0, 0), (1, 1)]) + point
+    assert [n for n in range(len(whole) + 1) if geojson_text(whole[:n])] == [len(whole)]
+
+
 def _shp(records):
     """A polygon .shp and .shx; each record is None (null shape) or a list of rings."""
     body, index, offset = b"", b"", 50
