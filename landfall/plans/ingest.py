@@ -120,7 +120,7 @@ def read_files(land: Landing, files: DataFrame, readers: set[str] | None = None)
     if "osm" in readers:
         frames["osm"] = osm.reader_frame(osm_elements(land, files), _files_for(files, "osm"))
     if "gpkg" in readers:
-        frames["gpkg"] = geopackage.reader_frame(land.table("gpkg_rows"), _files_for(files, "gpkg"))
+        frames["gpkg"] = geopackage.reader_frame(land.layer_rows(), _files_for(files, "gpkg"), land.decode_geometries)
     if "shapefile" in readers:
         _shapefile(land, files, frames, rejected)
     rej = rejected[0]

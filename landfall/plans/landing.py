@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from landfall.functions.timefmt import parse_iso_instant
 from landfall.session import spread
 from landfall.sources.files import manifest
+from landfall.sources.geopackage import attribute_bag, decode_blobs
 from landfall.spec import ROUTABLE_SUFFIXES, TableSpec, find, specs_from_frame
 from landfall.tables import table
 
@@ -53,6 +54,13 @@ class Landing:
         here they are tables already."""
         return self
 
+    #: Decodes the geometry blobs of layer_rows; tables of rows hold points, lines and polygons.
+    decode_geometries = staticmethod(decode_blobs)
+
+    def layer_rows(self) -> DataFrame:
+        """GeoPackage layer rows with their attributes in one column, `bag`."""
+        return attribute_bag(self.table("gpkg_rows"))
+
     def undecoded(self) -> DataFrame:
         """Files that opening them showed to be broken: path, format, reason."""
         return self.spark.createDataFrame([], "path string, format string, reason string")

@@ -117,7 +117,7 @@ def test_all_geometry_types_come_back(spark):
     empty = [{"type": t, "coordinates": []} for t in ("Point", "LineString", "Polygon", "MultiPolygon")]
     cases = [(g, True) for g in [*solid, {"type": "GeometryCollection", "geometries": solid}]] + [(g, False) for g in [*flat, nested, *empty]]
     rows = [(json.dumps(g), bytearray(_gpkg(_wkb(g, order, z)))) for g, z in cases for order in "<>"]
-    found = geopackage.decode_blobs(spark.createDataFrame(rows, "source string, geom binary"))
+    found = geopackage.decode_all_types(spark.createDataFrame(rows, "source string, geom binary"))
     for r in found.withColumn("expected", G.geojson_wkt(F.parse_json("source"))).collect():
         assert json.loads(r["geojson"]) == json.loads(r["source"]) and r["wkt"] == r["expected"]
 
