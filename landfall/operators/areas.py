@@ -22,6 +22,8 @@ from landfall.operators.properties import tag_map
 from landfall.sources.osm import node_positions
 
 AREA_TYPES = ("multipolygon", "boundary")
+#: Relations whose geometry texts a task holds at once.
+BATCH_ROWS = 100
 
 Piece = tuple[list[int], np.ndarray]
 
@@ -103,7 +105,7 @@ def area_of(outer: list[np.ndarray], inner: list[np.ndarray]) -> tuple[float, st
 def _areas(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ("source", "id", "complete", "n_outer", "n_inner", "area", "geometry")
     schema = pa.schema(list(zip(names, (pa.string(), pa.string(), pa.bool_(), pa.int32(), pa.int32(), pa.float64(), pa.string()), strict=True)))
-    for batch in batches:
+    for batch in (b.slice(lo, BATCH_ROWS) for b in batches for lo in range(0, len(b), BATCH_ROWS)):
         rows = []
         for source, relation, ways in zip(batch["source"], batch["id"], batch["ways"], strict=True):
             pieces: dict[bool, list[Piece]] = {True: [], False: []}

@@ -4,12 +4,15 @@ import json
 import os
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans.file_landing import OsmElements
 from landfall.plans.folder_sync import sync_folder
 from landfall.plans.osm_archive import osm_pbf_scan, osm_xml_scan
+from landfall.sources import pbf
 from landfall.spec import TableSpec
 from landfall.tables import table
 
@@ -73,6 +76,20 @@ def test_pbf_files_cut_anywhere_are_rejected(spark, data_dir):
     assert {r["source"] for r in found.nodes.select("source").distinct().collect()} == {"whole.pbf"}
 
 
+def test_pbf_files_leave_in_small_batches(spark, data_dir):
+    row = table(spark, os.path.join(data_dir, "sf0.001"), "pbf_files").orderBy("path").first()
+    n = 30
+    files = pa.RecordBatch.from_pydict({"path": [f"{i}.pbf" for i in range(n)], "modified_at": [row["modified_at"]] * n, "content": [bytes(row["content"])] * n})
+    blobs = list(pbf._blob_batches([files]))
+    assert {len(b) for b in blobs} == {1}
+    together = pa.Table.from_batches(blobs).combine_chunks()
+    data = together.filter(pa.compute.equal(together["blob_type"], "OSMData")).combine_chunks().to_batches()
+    assert len(data) == 1
+    found = [b for b in pbf._element_batches(data) if len(b)]
+    assert all(len(b) <= pbf.BATCH_ROWS and len(set(b["source"].to_pylist())) == 1 for b in found)
+    assert len({b["source"][0].as_py() for b in found}) == n and len(set(pa.Table.from_batches(found)["element_key"].to_pylist())) == sum(map(len, found))
+
+
 def test_pbf_scan_of_given_files(spark, data_dir):
     rows = osm_pbf_scan(spark, os.path.join(data_dir, "sf0.001"))
     kinds = {r["type"]: r for r in rows.groupBy("type").agg(F.count("*").alias("n"), F.count("geometry").alias("shapes"), F.count("members").alias("members")).collect()}
