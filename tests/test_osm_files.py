@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from landfall.plans.file_landing import OsmElements
 from landfall.plans.folder_sync import sync_folder
 from landfall.plans.osm_archive import osm_pbf_scan, osm_xml_scan
+from landfall.session import BATCH_BYTES_CONF, FILE_BATCH_BYTES
 from landfall.sources import pbf
 from landfall.spec import TableSpec
 from landfall.tables import table
@@ -90,6 +91,20 @@ def test_pbf_files_leave_in_small_batches(spark, data_dir):
     assert len({b["source"][0].as_py() for b in found}) == n and len(set(pa.Table.from_batches(found)["element_key"].to_pylist())) == sum(map(len, found))
 
 
+def test_files_reach_python_a_few_at_a_time(spark):
+    before = spark.conf.get(BATCH_BYTES_CONF)
+
+    def sized(batches):
+        for i, batch in enumerate(batches):
+            yield pa.RecordBatch.from_pydict({"path": [f"{i}:{batch.nbytes}"], "body": ['<osm><node id="1" lat="1" lon="2"/></osm>']})
+
+    files = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("x"), 500_000).alias("body"))
+    found = OsmElements(files.mapInArrow(sized, "path string, body string"), None)
+    sizes = [int(r["source"].split(":")[1]) for r in found.nodes.collect()]
+    assert sum(sizes) >= 24 * 500_000 and max(sizes) <= FILE_BATCH_BYTES + 600_000
+    assert spark.conf.get(BATCH_BYTES_CONF) == before
+
+
 def test_pbf_scan_of_given_files(spark, data_dir):
     rows = osm_pbf_scan(spark, os.path.join(data_dir, "sf0.001"))
     kinds = {r["type"]: r for r in rows.groupBy("type").agg(F.count("*").alias("n"), F.count("geometry").alias("shapes"), F.count("members").alias("members")).collect()}
