@@ -70,24 +70,29 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if storage.list_files_recursive(spark, path) else None
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def start(elements: DataFrame, out_root: str, checkpoint: str):
     """Start the stream with an available-now trigger; returns the query."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        df = df.persist()
         nodes_b = df.filter(F.col("kind") == "node").select("node.*")
         ways_b = df.filter(F.col("kind") == "way").select("way.*").withColumn(
             "_row", F.concat(F.lit(f"{batch_id}:"), F.monotonically_increasing_id().cast("string"))
         )
         rels_b = df.filter(F.col("kind") == "relation").select("relation.*")
-        nodes_b.write.mode("overwrite").parquet(f"{out_root}/state/nodes/batch={batch_id}")
-        ways_b.write.mode("overwrite").parquet(f"{out_root}/state/ways/batch={batch_id}")
+        # What follows reads the written state: a batch held in memory takes several times the bytes of its files.
+        nodes_b = _written(nodes_b, f"{out_root}/state/nodes/batch={batch_id}")
+        ways_b = _written(ways_b, f"{out_root}/state/ways/batch={batch_id}")
         nf = osm.node_features(nodes_b).select("source", "type", "id", "geometry", F.lit(None).cast("int").alias("n_located"))
         nf.write.mode("overwrite").parquet(f"{out_root}/out/nodes/batch={batch_id}")
         rf = osm.relation_rows(rels_b).select("source", "type", "id", "geometry", F.lit(None).cast("int").alias("n_located"))
         rf.write.mode("overwrite").parquet(f"{out_root}/out/relations/batch={batch_id}")
-        touched = nodes_b.select("source").union(df.filter(F.col("kind") == "way").select("source")).distinct()
+        touched = nodes_b.select("source").union(ways_b.select("source")).distinct()
         all_nodes = _read(spark, f"{out_root}/state/nodes")
         all_ways = _read(spark, f"{out_root}/state/ways")
         if all_ways is not None:
@@ -95,7 +100,6 @@ def start(elements: DataFrame, out_root: str, checkpoint: str):
             nodes_t = (all_nodes.drop("batch") if all_nodes is not None else nodes_b.limit(0)).join(touched, "source", "left_semi")
             lines = osm.way_lines(ways_t, nodes_t).select("_row", *OUT_COLUMNS)
             lines.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_root}/out/ways/batch={batch_id}")
-        df.unpersist()
 
     return (
         elements.writeStream.foreachBatch(batch)

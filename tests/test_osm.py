@@ -3,8 +3,11 @@
 import os
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from landfall.plans import osm_reports
 from landfall.sources import osm
+from landfall.streaming import osm_stream
 
 
 def test_way_lines_match_brute_force(spark, sf001):
@@ -65,3 +68,21 @@ def test_unresolved_ways_skip_the_join(spark, sf001):
     assert w.count() == ways.count() and w.filter("geometry is not null").count() == 0
     plan = w._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
+
+
+def test_stream_holds_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    nodes = spark.createDataFrame([(i, float(i), 1.0, None, 1, None, "a.osm") for i in (1, 2)], osm_stream.NODE)
+    ways = spark.createDataFrame([(7, [1, 2], None, 1, None, "a.osm")], osm_stream.WAY)
+    relations = spark.createDataFrame([], osm_stream.RELATION)
+    given = osm_stream.envelope(nodes, ways, relations)
+
+    def refuse(*_):
+        raise AssertionError("a batch was kept in memory")
+
+    monkeypatch.setattr(type(given), "persist", refuse)
+    for part in ("way", "node"):
+        given.where(F.col("kind") == part).write.parquet(f"{tmp_path}/in/{part}")
+        stream = spark.readStream.schema(given.schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+        found = osm_stream.run(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    rows = {(r["type"], r["id"], r["geometry"], r["n_located"]) for r in found.collect()}
+    assert rows == {("node", "1", "POINT (1 1)", None), ("node", "2", "POINT (1 2)", None), ("way", "7", "LINESTRING (1 1, 1 2)", 2)}
