@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from landfall.llm import neighbours
 from landfall.llm.neighbours import nearest, neighbour_graph
 from landfall.llm.spelling import spelling_variants
 from landfall.llm.turn_alignment import repaired_conversations
@@ -153,3 +154,28 @@ def test_few_vectors(spark):
     two = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest(neighbour_graph(two), two, 5).orderBy("query_id").collect()] == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
     assert nearest(neighbour_graph(two.limit(0)), two, 5).count() == 0
+
+
+def test_neighbours_over_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 256)
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((3000, 16)) * rng.uniform(0.5, 1.5, (3000, 1))
+    vectors[200:1400] = vectors[200]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    made = []
+    keep = neighbours._lists_of_rounds
+    monkeypatch.setattr(neighbours, "_lists_of_rounds", lambda *a: made.append(keep(*a)) or made[0].persist())
+    index = neighbour_graph(table, group_rows=256)
+    # One list a round, however many blocks there are.
+    assert index.blocks == 12
+    assert made[0].count() == 3000 * neighbours.ROUNDS
+    made[0].unpersist()
+    found = {}
+    for r in nearest(index, table.where("vec_id % 20 = 0"), 10).collect():
+        found.setdefault(r["query_id"], []).append(r["score"])
+    caught = []
+    for query, hits in found.items():
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        caught.append(np.mean(np.array(hits) >= np.sort(scores)[-10] - 1e-9))
+    assert len(caught) == 150 and np.mean(caught) >= 0.9
